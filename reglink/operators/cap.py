@@ -1,0 +1,38 @@
+"""A deterministic row cap in a fixed order, without sorting every row.
+
+``limit`` rows in (group, position) order are kept by counting rows per group, adding
+the counts up in group order, keeping whole groups that end within the cap, and
+numbering rows only inside the single group that straddles it. The running sum runs
+over one row per group (archives of a crawl manifest), never over data rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_rows(df: DataFrame, limit: int | None, group: Sequence[str], position: str) -> DataFrame:
+    """The first ``limit`` rows ordered by ``group`` columns, then ``position``."""
+    if limit is None:
+        return df
+    group = list(group)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = sizes.select(*group, "_n", F.sum("_n").over(running).alias("_end"))
+    bounds = bounds.withColumn("_start", F.col("_end") - F.col("_n"))
+    whole = bounds.where(F.col("_end") <= limit).select(*group)
+    straddle = bounds.where((F.col("_start") < limit) & (F.col("_end") > limit)).select(
+        *group, (F.lit(limit) - F.col("_start")).alias("_take")
+    )
+    kept_whole = df.join(whole, group, "left_semi")
+    in_group = Window.partitionBy(*group).orderBy(position)
+    kept_part = (
+        df.join(straddle, group, "inner")
+        .withColumn("_rn", F.row_number().over(in_group))
+        .where(F.col("_rn") <= F.col("_take"))
+        .drop("_rn", "_take")
+    )
+    return kept_whole.unionByName(kept_part.select(*df.columns))
