@@ -1,0 +1,4 @@
+-- Valid raw page rows per staging key, where the key repeats.
+SELECT lower(trim(url, ' ')) AS url_normalized, lower(trim(company_name, ' ')) AS company_name_normalized,
+       count(*) AS rows, count(DISTINCT row(url, company_name, industry)) AS distinct_rows
+FROM valid_pages GROUP BY 1, 2 HAVING count(*) >= 2

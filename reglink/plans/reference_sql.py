@@ -1,35 +1,57 @@
-"""Reference SQL of the models, for checking the Spark jobs against another engine.
+"""Reference SQL of the jobs, for checking them against another engine (DuckDB).
 
-Each model's SQL lives in ``<model>.sql`` beside this module and reads the input
-tables, or other models by name. ``composed(name)`` inlines the models it reads as
-common table expressions, so the result reads the input tables only.
+Each ``<name>.sql`` file beside this module states what one job returns. It reads the
+input tables, or other reference models by their file name. ``composed(name)``
+inlines the models a file reads, recursively and in dependency order, as common
+table expressions, so that the result reads the input tables only.
 """
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
 from pathlib import Path
 
 HERE = Path(__file__).parent
 
-# Models read by each model's SQL, in dependency order.
-DEPENDS_ON: dict[str, list[str]] = {
-    "company_dimension": ["staged_entities", "staged_pages"],
-    "web_presence_fact": ["staged_entities", "staged_pages", "company_dimension"],
-    "likely_company_dimension": ["staged_entities", "staged_pages"],
-}
-
 
+@lru_cache(maxsize=None)
 def sql_text(name: str) -> str:
     return (HERE / f"{name}.sql").read_text().strip().rstrip(";")
 
 
+def available() -> list[str]:
+    return sorted(p.stem for p in HERE.glob("*.sql"))
+
+
+def _reads(name: str) -> list[str]:
+    text = re.sub(r"--[^\n]*", "", sql_text(name))
+    return [m for m in available() if m != name and re.search(rf"\b{m}\b", text)]
+
+
+def dependencies(name: str) -> list[str]:
+    """Models read by ``name``, directly or indirectly, each after the models it reads."""
+    order: list[str] = []
+
+    def visit(n: str, path: tuple[str, ...]) -> None:
+        for dep in _reads(n):
+            if dep in path:
+                raise ValueError(f"cyclic reference SQL: {' -> '.join(path + (dep,))}")
+            if dep not in order:
+                visit(dep, path + (dep,))
+                order.append(dep)
+
+    visit(name, (name,))
+    return order
+
+
 def composed(name: str) -> str:
-    deps = DEPENDS_ON.get(name, [])
+    deps = dependencies(name)
     if not deps:
         return sql_text(name)
     ctes = ",\n".join(f"{d} AS (\n{sql_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{sql_text(name)}"
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    body = sql_text(name)
+    lead = re.match(r"(?:\s*--[^\n]*\n)*\s*WITH\s", body, flags=re.IGNORECASE)
+    if lead:
+        return f"WITH {ctes},\n{body[lead.end():]}"
+    return f"WITH {ctes}\n{body}"

@@ -1,0 +1,11 @@
+-- Raw page rows failing a staging rule, with the failed rules in rule order.
+SELECT url, company_name, industry, ingested_at,
+       list_filter([CASE WHEN NOT coalesce(is_valid_url, false) THEN 'url' END,
+                    CASE WHEN NOT coalesce(is_url_length_ok, false) THEN 'host_length' END,
+                    CASE WHEN NOT coalesce(has_allowed_chars, false) THEN 'host_charset' END,
+                    CASE WHEN NOT coalesce(is_valid_company, false) THEN 'company_name' END,
+                    CASE WHEN NOT coalesce(is_valid_industry, false) THEN 'industry' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM page_rule_flags
+WHERE NOT coalesce(is_valid_url AND is_url_length_ok AND has_allowed_chars
+                   AND is_valid_company AND is_valid_industry, false)

@@ -1,0 +1,20 @@
+-- Per staging rule: raw rows failing it, and the table's total rows.
+SELECT 'stage_entities' AS model, 'abn' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_abn, false)) AS failed, count(*) AS total FROM entity_rule_flags
+UNION ALL
+SELECT 'stage_entities' AS model, 'entity_name' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_entity_name, false)) AS failed, count(*) AS total FROM entity_rule_flags
+UNION ALL
+SELECT 'stage_entities' AS model, 'entity_status' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_status, false)) AS failed, count(*) AS total FROM entity_rule_flags
+UNION ALL
+SELECT 'stage_entities' AS model, 'entity_postcode' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_postcode, false)) AS failed, count(*) AS total FROM entity_rule_flags
+UNION ALL
+SELECT 'stage_entities' AS model, 'entity_start_date' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_start_date, false)) AS failed, count(*) AS total FROM entity_rule_flags
+UNION ALL
+SELECT 'stage_pages' AS model, 'url' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_url, false)) AS failed, count(*) AS total FROM page_rule_flags
+UNION ALL
+SELECT 'stage_pages' AS model, 'host_length' AS rule, count(*) FILTER (WHERE NOT coalesce(is_url_length_ok, false)) AS failed, count(*) AS total FROM page_rule_flags
+UNION ALL
+SELECT 'stage_pages' AS model, 'host_charset' AS rule, count(*) FILTER (WHERE NOT coalesce(has_allowed_chars, false)) AS failed, count(*) AS total FROM page_rule_flags
+UNION ALL
+SELECT 'stage_pages' AS model, 'company_name' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_company, false)) AS failed, count(*) AS total FROM page_rule_flags
+UNION ALL
+SELECT 'stage_pages' AS model, 'industry' AS rule, count(*) FILTER (WHERE NOT coalesce(is_valid_industry, false)) AS failed, count(*) AS total FROM page_rule_flags
