@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reglink.runtime import spread
 from reglink.sources.tables import read_table
 
 
@@ -20,7 +21,8 @@ def known_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wat_records")
+    """Archive records, spread over the cores: parsing them is the CPU-heavy step."""
+    return spread(read_table(spark, tables_dir, "wat_records"))
 
 
 def wat_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
