@@ -247,3 +247,31 @@ def approx_distinct_names_by_state(spark: SparkSession, tables_dir: str, as_of:
         F.approx_count_distinct(F.lower("entity_name"), rsd).alias("distinct_names"),
         F.count(F.lit(1)).alias("entities"),
     )
+
+
+# Separators that split decorated page titles ("Name - Reviews & Contact | Site"),
+# and the greeting some sites put before their name.
+TITLE_SEPARATORS = r" \| | - | – | — "
+TITLE_GREETING = r"^welcome to "
+
+
+def title_segment_matches(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pages the exact join misses whose decorated title holds a registered name as a segment.
+
+    The normalised title of each unmatched staged page is split on `` | ``, `` - ``,
+    `` – `` and `` — `` after dropping a leading ``welcome to``; every distinct
+    non-empty segment is joined to the staged entities' normalised names.
+    """
+    pages = staged_page_rows(spark, tables_dir, as_of)
+    entities = staged_entity_rows(spark, tables_dir, as_of).select(
+        "abn", "entity_name", norm("entity_name").alias("_name")
+    )
+    names = entities.select("_name").distinct()
+    unmatched = pages.join(names, F.col("company_name_normalized") == F.col("_name"), "left_anti")
+    title = F.regexp_replace("company_name_normalized", TITLE_GREETING, "")
+    segments = unmatched.select(
+        "url", "company_name",
+        F.explode(F.array_distinct(F.split(title, TITLE_SEPARATORS))).alias("_segment"),
+    ).select("url", "company_name", F.trim("_segment").alias("segment")).where(F.col("segment") != "").distinct()
+    matched = segments.join(entities, F.col("segment") == F.col("_name"))
+    return matched.select("url", "company_name", "segment", "abn", "entity_name")
