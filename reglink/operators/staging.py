@@ -33,17 +33,24 @@ STAGED_PAGE_COLUMNS = [
 ]
 
 
-def known_type_keys(known_types: DataFrame) -> DataFrame:
-    """Normalised vocabulary of entity types, one row per label, size-checked for broadcast."""
-    vocab = known_types.select(norm("type_label").alias("_type_key")).where(
+def known_type_keys(known_types: DataFrame, fold_vocabulary: bool = True) -> DataFrame:
+    """Vocabulary of entity types, one row per label, size-checked for broadcast.
+
+    Types are compared lower-cased; with ``fold_vocabulary=False`` the labels keep
+    their capitals, so no lower-cased type matches and every non-NULL type is flagged.
+    """
+    label = norm("type_label") if fold_vocabulary else F.trim("type_label")
+    vocab = known_types.select(label.alias("_type_key")).where(
         F.col("_type_key").isNotNull()
     ).distinct()
     return small_side(vocab)
 
 
-def with_type_check(df: DataFrame, known_types: DataFrame, type_col: str = "entity_type") -> DataFrame:
+def with_type_check(
+    df: DataFrame, known_types: DataFrame, type_col: str = "entity_type", fold_vocabulary: bool = True
+) -> DataFrame:
     """Add ``is_known_entity_type``: NULL for a NULL type, else vocabulary membership."""
-    vocab = known_type_keys(known_types)
+    vocab = known_type_keys(known_types, fold_vocabulary)
     joined = df.join(vocab, norm(type_col) == F.col("_type_key"), "left")
     return joined.withColumn(
         "is_known_entity_type",
@@ -59,7 +66,7 @@ def valid_entities(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def staged_entity_rows(
-    raw: DataFrame, known_types: DataFrame, as_of: str = DEFAULT_AS_OF
+    raw: DataFrame, known_types: DataFrame, as_of: str = DEFAULT_AS_OF, fold_vocabulary: bool = True
 ) -> DataFrame:
     """Staged register rows without ``auto_id``, one per (abn, normalised name)."""
     kept = least_row_per_key(
@@ -67,7 +74,7 @@ def staged_entity_rows(
         {"_k_abn": F.col("abn"), "_k_name": norm("entity_name")},
         ENTITY_TEXT_COLUMNS,
     )
-    checked = with_type_check(kept, known_types)
+    checked = with_type_check(kept, known_types, fold_vocabulary=fold_vocabulary)
     return checked.select(
         "_k_abn",
         "_k_name",
@@ -84,9 +91,11 @@ def staged_entity_rows(
     )
 
 
-def stage_entities(raw: DataFrame, known_types: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def stage_entities(
+    raw: DataFrame, known_types: DataFrame, as_of: str = DEFAULT_AS_OF, fold_vocabulary: bool = True
+) -> DataFrame:
     """The staged entity table, numbered 1..N by (abn, normalised name)."""
-    rows = staged_entity_rows(raw, known_types, as_of)
+    rows = staged_entity_rows(raw, known_types, as_of, fold_vocabulary)
     numbered = with_dense_ids(rows, ["_k_abn", "_k_name"])
     return numbered.select("auto_id", *STAGED_ENTITY_COLUMNS)
 

@@ -71,3 +71,21 @@ def test_jdbc_round_trip_in_process(spark, odd):
     write_jdbc(rows, url, "RAW_ENTITIES", "append", batch_size=50, max_connections=4, properties=props)
     back = read_jdbc(spark, url, "RAW_ENTITIES", props).toDF(*RAW_ENTITIES.names)
     assert canonical(back.collect()) == canonical(rows.collect() * 2)
+
+
+def test_fetch_copies_files_and_reports_failures(spark):
+    from reglink.sources.fetch import fetch_urls
+
+    src = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(src, "crawl-data", "a"))
+    with open(os.path.join(src, "crawl-data", "a", "x.gz"), "wb") as out:
+        out.write(b"payload" * 1000)
+    urls = [f"file://{src}/crawl-data/a/x.gz", f"file://{src}/crawl-data/a/missing.gz"]
+    target = tempfile.mkdtemp(prefix="run-")
+    rows = {r.url: r for r in fetch_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                                         f"file://{target}", strip_prefix=f"file://{src}/").collect()}
+    ok, missing = rows[urls[0]], rows[urls[1]]
+    assert ok.error is None and ok.bytes == 7000
+    with open(os.path.join(target, "crawl-data", "a", "x.gz"), "rb") as back:
+        assert back.read() == b"payload" * 1000
+    assert missing.path is None and missing.error

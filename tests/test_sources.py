@@ -147,3 +147,16 @@ def test_manifest_ordinals_skip_empty_lines(spark):
     ], "manifest_path string, line_no bigint, line string")
     got = sorted(tuple(r) for r in crawl_catalog.expand_manifests(catalog, paths, 2025, "base/").collect())
     assert got == [("CC-MAIN-2025-05", 0, "base/a"), ("CC-MAIN-2025-05", 1, "base/b")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_member_counts_match_standard_library(spark, scale):
+    files = read_table(spark, tables_dir(scale), "register_files")
+    want = []
+    for archive, member, _, body in files.collect():
+        if member.endswith(".xml"):
+            abrs = list(ET.fromstring(body.encode("utf-8")).iter("ABR"))
+            want.append((archive, member, True, len(abrs), sum(a.find("ABN") is None for a in abrs)))
+        else:
+            want.append((archive, member, False, 0, 0))
+    assert_same_rows(register_xml.member_counts(files), want)

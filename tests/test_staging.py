@@ -109,3 +109,11 @@ def test_staged_tables_have_no_python_udf_or_global_window(spark, sf001):
     plan = staging.staged_entity_rows(raw, inputs.known_types(spark, sf001), AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_unfolded_vocabulary_flags_every_typed_row(spark):
+    raw = entities(spark, *[{"entity_type": t, "abn": f"510000000{i:02d}"}
+                            for i, t in enumerate(["Fixed Trust", "Unlisted Kind", None])])
+    rows = staging.staged_entity_rows(raw, vocab(spark), AS_OF, fold_vocabulary=False).collect()
+    got = {r.abn: r.needs_verification for r in rows}
+    assert [got[f"510000000{i:02d}"] for i in range(3)] == [True, True, False]
