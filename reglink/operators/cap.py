@@ -2,8 +2,10 @@
 
 ``limit`` rows in (group, position) order are kept by counting rows per group, adding
 the counts up in group order, keeping whole groups that end within the cap, and
-numbering rows only inside the single group that straddles it. The running sum runs
-over one row per group (archives of a crawl manifest), never over data rows.
+numbering rows only inside the single group that straddles it. The running sum is
+computed per value of the first group column (a crawl), in parallel, and shifted by
+the totals of the earlier values, a table of one row per crawl; no window ever sees
+all groups or any data rows.
 """
 
 from __future__ import annotations
@@ -14,15 +16,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def group_bounds(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each group, the row range [_start, _end) it occupies in group order."""
+    outer, inner = group[0], list(group[1:])
+    totals = sizes.groupBy(outer).agg(F.sum("_n").alias("_total"))
+    before = totals.select(
+        outer,
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy(outer).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    if inner:
+        within = Window.partitionBy(outer).orderBy(*inner).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local_end = F.sum("_n").over(within)
+    else:
+        local_end = F.col("_n")
+    ranged = sizes.withColumn("_local_end", local_end).join(F.broadcast(before), outer)
+    return ranged.select(
+        *group, "_n", (F.col("_offset") + F.col("_local_end")).alias("_end")
+    ).withColumn("_start", F.col("_end") - F.col("_n"))
+
+
 def first_rows(df: DataFrame, limit: int | None, group: Sequence[str], position: str) -> DataFrame:
     """The first ``limit`` rows ordered by ``group`` columns, then ``position``."""
     if limit is None:
         return df
     group = list(group)
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = sizes.select(*group, "_n", F.sum("_n").over(running).alias("_end"))
-    bounds = bounds.withColumn("_start", F.col("_end") - F.col("_n"))
+    bounds = group_bounds(sizes, group)
     whole = bounds.where(F.col("_end") <= limit).select(*group)
     straddle = bounds.where((F.col("_start") < limit) & (F.col("_end") > limit)).select(
         *group, (F.lit(limit) - F.col("_start")).alias("_take")

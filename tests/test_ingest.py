@@ -86,3 +86,15 @@ def test_publish_replaces_models(spark, sf0001):
     assert first["presence_fact"] == models.web_presence_fact(spark, sf0001).count()
     assert first["raw_entities"] == inputs.raw_entities(spark, sf0001).count()
     assert spark.table("t_match_fuzzy").where(F.col("name_distance") == 0).count() == first["match_exact"]
+
+
+def test_binding_cap_on_archives_equals_ordered_cut(spark, sf001):
+    from reglink.plans import reference_sql
+    from tests.conftest import duck
+
+    rows = ingest.page_load_rows(inputs.crawl_catalog(spark, sf001), inputs.wat_paths(spark, sf001),
+                                 inputs.wat_records(spark, sf001), limit=500)
+    sql = reference_sql.composed("ingested_pages").replace("position <= 200000", "position <= 500")
+    want = duck(sf001).execute(sql).fetchall()
+    assert len(want) == 500
+    assert canonical(rows.collect()) == canonical(want)
