@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from reglink.schemas import REGISTER_FILES
 
+ABR_ELEMENT_SCHEMA = "archive string, member string, record_ordinal bigint, abr_xml string"
+ELEMENT_BATCH_ROWS = 2000
+
 WARC_VERSION_LINE = "WARC/1.0\r\n"
 
 
@@ -106,3 +109,55 @@ def read_zip_members(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     listed = spark.read.format("binaryFile").load(paths).select("path")
     return listed.mapInPandas(_zip_members, REGISTER_FILES)
+
+
+def _abr_elements_of(stream, tag: str = "ABR") -> Iterator[str]:
+    """Serialised ``tag`` elements of an XML stream in document order, each released
+    from the tree once emitted, so memory stays bounded by one element."""
+    import xml.etree.ElementTree as ET
+
+    stack = []
+    for event, element in ET.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            stack.append(element)
+            continue
+        stack.pop()
+        if element.tag == tag:
+            element.tail = None
+            yield ET.tostring(element, encoding="unicode")
+            if stack:
+                stack[-1].remove(element)
+
+
+def _zip_abr_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pyarrow.fs as pafs
+
+    for batch in batches:
+        for uri in batch["path"]:
+            fs, path = pafs.FileSystem.from_uri(uri)
+            name = uri.rstrip("/").rsplit("/", 1)[-1]
+            with fs.open_input_file(path) as handle, zipfile.ZipFile(handle) as archive:
+                for info in archive.infolist():
+                    if not info.filename.endswith(".xml"):
+                        continue
+                    rows = []
+                    with archive.open(info) as member:
+                        for ordinal, xml in enumerate(_abr_elements_of(member)):
+                            rows.append((name, info.filename, ordinal, xml))
+                            if len(rows) >= ELEMENT_BATCH_ROWS:
+                                yield pd.DataFrame(rows, columns=["archive", "member", "record_ordinal", "abr_xml"])
+                                rows = []
+                    if rows:
+                        yield pd.DataFrame(rows, columns=["archive", "member", "record_ordinal", "abr_xml"])
+
+
+def read_zip_abr_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(archive, member, record_ordinal, abr_xml) for every ABR element of the ``.xml``
+    members of the given ZIP archives, streamed member by member.
+
+    Members are never held whole: each is parsed incrementally and emitted in batches
+    of elements, so a member of any size fits. Feed the result to
+    ``register_xml.parse_elements``.
+    """
+    listed = spark.read.format("binaryFile").load(paths).select("path")
+    return listed.mapInPandas(_zip_abr_elements, ABR_ELEMENT_SCHEMA)

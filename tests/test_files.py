@@ -89,3 +89,18 @@ def test_fetch_copies_files_and_reports_failures(spark):
     with open(os.path.join(target, "crawl-data", "a", "x.gz"), "rb") as back:
         assert back.read() == b"payload" * 1000
     assert missing.path is None and missing.error
+
+
+def test_streamed_zip_elements_parse_like_member_bodies(spark, odd):
+    from reglink.sources import register_xml
+
+    table = read_table(spark, odd, "register_files")
+    root = tempfile.mkdtemp(prefix="run-")
+    paths = set()
+    for r in table.collect():
+        path = os.path.join(root, r.archive)
+        with zipfile.ZipFile(path, "a") as archive:
+            archive.writestr(r.member, r.body.encode("utf-8"))
+        paths.add(path)
+    streamed = register_xml.parse_elements(files.read_zip_abr_elements(spark, sorted(paths))).drop("has_abn")
+    assert canonical(streamed.collect()) == canonical(register_xml.extract_entities(table).collect())

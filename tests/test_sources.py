@@ -18,7 +18,7 @@ def _text(abr, path):
 
 
 def python_extract(rows):
-    """Read the members with the standard library, as a brute-force reference."""
+    """Read the members with the standard library, as an independent brute-force reading."""
     out = []
     for archive, member, _, body in rows:
         if not member.endswith(".xml"):
