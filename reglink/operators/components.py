@@ -24,12 +24,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``component`` is the least node id (string order) of the node's component.
     """
     e = edges.select(F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"))
-    undirected = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")
-    ).distinct()
-    undirected = checkpointed(undirected)
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    undirected = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
+    # Every node starts at the least of itself and its neighbours.
+    nodes = both.select(F.col("src").alias("node")).distinct()
+    first = undirected.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
+    labels = checkpointed(nodes.join(first, "node", "left").select(
+        "node", F.least("node", F.coalesce("_m", "node")).alias("label")
+    ))
     for _ in range(max_rounds):
         neighbour_min = (
             undirected.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst")
@@ -37,19 +39,16 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             .agg(F.min("_nl").alias("_m"))
         )
         new = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
         )
         for _ in range(2):
             parent = new.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
             new = new.join(parent, new["label"] == parent["_p"], "left").select(
-                "node", F.least("label", F.coalesce("_pl", "label")).alias("label")
+                "node", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")
             )
-        new = checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = checkpointed(new.withColumn("_changed", F.col("label") != F.col("_old")))
+        labels = new.select("node", "label")
+        if new.where("_changed").limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 

@@ -38,9 +38,16 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` once (an
+    eager RDD checkpoint of an unpersisted plan computes it twice) and stores it
+    columnar. Lost executors re-read the files instead of recomputing upstream work.
+    """
+    spark = df.sparkSession
+    location = new_location(spark, "materialized")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
