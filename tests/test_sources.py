@@ -5,7 +5,6 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pytest
-from pyspark.sql import functions as F
 
 from reglink.schemas import REGISTER_FILES, WAT_RECORDS
 from reglink.sources import crawl_catalog, register_xml, warc
