@@ -98,3 +98,16 @@ def test_binding_cap_on_archives_equals_ordered_cut(spark, sf001):
     want = duck(sf001).execute(sql).fetchall()
     assert len(want) == 500
     assert canonical(rows.collect()) == canonical(want)
+
+
+def test_waves_cut_like_a_single_pass(spark, odd):
+    from reglink.sources import crawl_catalog
+    from reglink.sources.tables import read_table
+
+    catalog, paths = inputs.crawl_catalog(spark, odd), inputs.wat_paths(spark, odd)
+    records = read_table(spark, odd, "wat_records")
+    ranked = crawl_catalog.ranked_manifest_lines(catalog, paths)
+    for limit in (0, 1, 700, 1500, None, 10**9):
+        waves = ingest.capped_pages_in_waves(ranked, records, limit=limit, first_wave=1)
+        once = ingest.page_load_rows(catalog, paths, records, limit=limit)
+        assert canonical(waves.collect()) == canonical(once.collect()), limit
