@@ -1,7 +1,8 @@
 """The streaming jobs. Each runs until the input available now is processed.
 
 Pass the same ``location`` again to resume after a stop; a restart with no new input
-adds nothing.
+adds nothing. ``max_files_per_trigger`` splits a large backlog into micro-batches of
+that many files.
 """
 
 from __future__ import annotations
@@ -87,18 +88,19 @@ def latest_versions(spark: SparkSession, paths: StreamPaths, keys: list[str], sc
 
 
 def stream_pages_append(spark: SparkSession, tables_dir: str, token: str = ".au",
-                        location: str | None = None) -> DataFrame:
+                        location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract page rows from archive records as they arrive; append them exactly once."""
     paths = _paths(spark, "stream_pages_append", location)
-    records = read_table_stream(spark, tables_dir, "wat_records")
+    records = read_table_stream(spark, tables_dir, "wat_records", max_files_per_trigger)
     append_stream(warc.extract_pages(records, token), paths, "pages_append")
     return spark.read.schema(EXTRACTED_PAGES).parquet(paths.table)
 
 
-def stream_entities_append(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+def stream_entities_append(spark: SparkSession, tables_dir: str, location: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract register records from arriving XML members; append them exactly once."""
     paths = _paths(spark, "stream_entities_append", location)
-    files = read_table_stream(spark, tables_dir, "register_files")
+    files = read_table_stream(spark, tables_dir, "register_files", max_files_per_trigger)
     append_stream(register_xml.extract_entities(files), paths, "entities_append")
     return spark.read.schema(EXTRACTED_ENTITIES).parquet(paths.table)
 
@@ -122,16 +124,17 @@ def _trimmed(pages: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedupe_pages(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+def stream_dedupe_pages(spark: SparkSession, tables_dir: str, location: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate and deduplicate arriving raw page rows, whatever their arrival order."""
     paths = _paths(spark, "stream_dedupe_pages", location)
-    raw = read_table_stream(spark, tables_dir, "crawl_companies")
+    raw = read_table_stream(spark, tables_dir, "crawl_companies", max_files_per_trigger)
     versioned_stream(_page_survivors(raw), paths, "dedupe_pages")
     return _trimmed(latest_versions(spark, paths, ["url_normalized", "company_name_normalized"]))
 
 
 def stream_match_exact(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                       location: str | None = None) -> DataFrame:
+                       location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Match arriving pages against the staged register and maintain the presence pairs."""
     paths = _paths(spark, "stream_match_exact", location)
     entities = checkpointed(
@@ -145,17 +148,17 @@ def stream_match_exact(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
             "abn", "url", "entity_name", "industry", "url_normalized", "company_name_normalized"
         )
 
-    raw = read_table_stream(spark, tables_dir, "crawl_companies")
+    raw = read_table_stream(spark, tables_dir, "crawl_companies", max_files_per_trigger)
     versioned_stream(_page_survivors(raw), paths, "match_exact", matched)
     latest = latest_versions(spark, paths, ["url_normalized", "company_name_normalized"])
     return latest.select("abn", "url", "entity_name", "industry")
 
 
 def stream_ingest_counts(spark: SparkSession, tables_dir: str, token: str = ".au",
-                         location: str | None = None) -> DataFrame:
+                         location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-archive counts of records, metadata, bad records and page rows."""
     paths = _paths(spark, "stream_ingest_counts", location)
-    records = read_table_stream(spark, tables_dir, "wat_records")
+    records = read_table_stream(spark, tables_dir, "wat_records", max_files_per_trigger)
     versioned_stream(archive_counts(records, token), paths, "ingest_counts")
     return latest_versions(spark, paths, ["wat_path"]).select(
         "wat_path", "records", "metadata_records", "bad_records", "page_rows"

@@ -56,7 +56,7 @@ def test_entities_append_resumes_without_repeats(spark, sf001):
 def test_dedupe_pages_ignores_arrival_order(spark, odd):
     result, again = run_in_chunks(
         spark, odd, "crawl_companies", "url",
-        lambda d, loc: streams.stream_dedupe_pages(spark, d, location=loc))
+        lambda d, loc: streams.stream_dedupe_pages(spark, d, location=loc, max_files_per_trigger=1))
     staged = models.staged_pages(spark, odd).select(
         "url", "company_name", "industry", "url_normalized", "company_name_normalized")
     want = canonical(staged.collect())
