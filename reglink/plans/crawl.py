@@ -86,3 +86,30 @@ def approx_distinct_hosts(spark: SparkSession, tables_dir: str, token: str = ".a
         F.approx_count_distinct(F.lower(url_host("url")), rsd).alias("distinct_hosts"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+STALE_AFTER_DAYS = 10
+
+
+def crawl_week_start(crawl_id) -> F.Column:
+    """Monday of the ISO week named by a crawl id ``CC-MAIN-<year>-<week>``."""
+    year = F.regexp_extract(crawl_id, r"CC-MAIN-([0-9]{4})-", 1).cast("int")
+    week = F.regexp_extract(crawl_id, r"CC-MAIN-[0-9]{4}-([0-9]+)", 1).cast("int")
+    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    week_one = F.date_sub(jan4, F.weekday(jan4))
+    return F.date_add(week_one, (week - 1) * 7)
+
+
+def stale_captures(spark: SparkSession, tables_dir: str, max_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Metadata records captured more than ``max_days`` days before their crawl's week.
+
+    A crawl id names an ISO week; a capture from well before it is stale content in a
+    fresh crawl. One row per such record, repeats included.
+    """
+    frames = warc.scan_wat(inputs.wat_records(spark, tables_dir)).where(F.col("warc_type") == "metadata")
+    crawl_id = F.regexp_extract("wat_path", r"crawl-data/([^/]+)", 1)
+    dated = frames.select(
+        "wat_path", "record_no", crawl_id.alias("crawl_id"), "target_uri",
+        F.to_date("warc_date").alias("capture_date"),
+    ).withColumn("days_before", F.datediff(crawl_week_start(F.col("crawl_id")), F.col("capture_date")))
+    return dated.where(F.col("days_before") > max_days)

@@ -159,3 +159,12 @@ def test_member_counts_match_standard_library(spark, scale):
         else:
             want.append((archive, member, False, 0, 0))
     assert_same_rows(register_xml.member_counts(files), want)
+
+
+def test_crawl_week_start_is_the_iso_monday(spark):
+    from reglink.plans.crawl import crawl_week_start
+
+    ids = ["CC-MAIN-2025-01", "CC-MAIN-2025-33", "CC-MAIN-2026-01", "CC-MAIN-2020-53"]
+    df = spark.createDataFrame([(i,) for i in ids], "crawl_id string")
+    got = [r.d.isoformat() for r in df.select(crawl_week_start(df.crawl_id).alias("d")).collect()]
+    assert got == ["2024-12-30", "2025-08-11", "2025-12-29", "2020-12-28"]
