@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reglink.runtime import small_side
 from reglink.schemas import REGISTER_FILES
 
 ABR_ELEMENT_SCHEMA = "archive string, member string, record_ordinal bigint, abr_xml string"
@@ -64,19 +65,23 @@ def read_wat_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(wat_path, record_no, record) for every record frame of gzip WARC/WAT archives.
 
     The text reader splits each archive on the version line; a gzip archive is not
-    splittable, so one task reads it in order. Positions are numbered per archive.
-    Splitting on the version line is safe for WAT files, whose JSON payloads cannot
-    hold a raw line break.
+    splittable, so one task reads it from start to end. A record's number is its row
+    position in that read minus the position of the archive's first record in the same
+    task; only that small table (one row per archive) is aggregated and joined back, so
+    no record is shuffled or sorted, however large one archive is. Splitting on the
+    version line is safe for WAT files, whose JSON payloads cannot hold a raw line break.
     """
     raw = spark.read.option("lineSep", WARC_VERSION_LINE).text(paths).select(
         _relative(F.input_file_name(), "crawl-data/").alias("wat_path"),
+        F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     ).where(F.col("value") != "")
-    in_file = Window.partitionBy("wat_path").orderBy("_pos")
-    return raw.select(
+    starts = raw.groupBy("_part", "wat_path").agg(F.min("_pos").alias("_first"))
+    numbered = raw.join(small_side(starts), ["_part", "wat_path"])
+    return numbered.select(
         "wat_path",
-        (F.row_number().over(in_file) - 1).cast("long").alias("record_no"),
+        (F.col("_pos") - F.col("_first")).alias("record_no"),
         F.concat(F.lit(WARC_VERSION_LINE), F.col("value")).alias("record"),
     )
 

@@ -11,11 +11,11 @@ from reglink.schemas import RAW_ENTITIES
 from reglink.sinks.jdbc import read_jdbc, write_jdbc
 from reglink.sources import files
 from reglink.sources.tables import read_table
-from tests.conftest import canonical
+from tests.conftest import canonical, tables_dir
 
 
-def test_wat_archives_round_trip(spark, sf001):
-    table = read_table(spark, sf001, "wat_records").dropDuplicates(["wat_path", "record_no"])
+def test_wat_archives_round_trip(spark):
+    table = read_table(spark, tables_dir("sf0.1"), "wat_records").dropDuplicates(["wat_path", "record_no"])
     root = tempfile.mkdtemp(prefix="run-")
     paths = []
     for wat_path in sorted({r.wat_path for r in table.select("wat_path").collect()}):
@@ -28,6 +28,9 @@ def test_wat_archives_round_trip(spark, sf001):
         paths.append(target)
     got = files.read_wat_archives(spark, paths)
     assert canonical(got.collect()) == canonical(table.collect())
+    # Several archives packed into one task are numbered each from 0.
+    packed = spark.read.option("lineSep", files.WARC_VERSION_LINE).text(paths).rdd.getNumPartitions()
+    assert packed < len(paths)
 
 
 def test_manifest_and_catalog_text(spark, sf001):
