@@ -32,19 +32,43 @@ def _relative(path: Column, anchor: str | None) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract(path, rf"({anchor}.*)$", 1), F.lit("")), path)
 
 
-def read_text_lines(spark: SparkSession, paths: list[str], anchor: str | None = None) -> DataFrame:
-    """(path, line_no, line) for every line of text files (gzip is read transparently).
-
-    Lines are numbered from 0 per file in reading order; a gzip file is read by one
-    task from start to end. A final newline does not produce an empty last line.
-    """
+def _gzip_lines(spark: SparkSession, paths: list[str], anchor: str | None) -> DataFrame:
     raw = spark.read.text(paths).select(
         _relative(F.input_file_name(), anchor).alias("path"),
+        F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("path").orderBy("_pos")
-    return raw.select("path", (F.row_number().over(in_file) - 1).cast("long").alias("line_no"), "line")
+    starts = raw.groupBy("_part", "path").agg(F.min("_pos").alias("_first"))
+    numbered = raw.join(small_side(starts), ["_part", "path"])
+    return numbered.select("path", (F.col("_pos") - F.col("_first")).alias("line_no"), "line")
+
+
+def _plain_lines(spark: SparkSession, paths: list[str], anchor: str | None) -> DataFrame:
+    files = spark.read.option("wholetext", True).text(paths).select(
+        _relative(F.input_file_name(), anchor).alias("path"),
+        F.regexp_replace("value", r"\r?\n\z", "").alias("value"),
+    )
+    lines = files.select("path", F.posexplode(F.split("value", r"\r?\n", -1)).alias("line_no", "line"))
+    return lines.select("path", F.col("line_no").cast("long").alias("line_no"), "line")
+
+
+def read_text_lines(spark: SparkSession, paths: list[str], anchor: str | None = None) -> DataFrame:
+    """(path, line_no, line) for every line of text files, numbered from 0 per file.
+
+    A gzip file is read by one task from start to end, so its lines are numbered by
+    their position in that read (as for archives). A plain file could be split across
+    tasks, so it is read whole and split into lines. A final newline does not produce an
+    empty last line.
+    """
+    gzipped = [p for p in paths if p.endswith(".gz")]
+    plain = [p for p in paths if not p.endswith(".gz")]
+    parts = ([_gzip_lines(spark, gzipped, anchor)] if gzipped else []) + (
+        [_plain_lines(spark, plain, anchor)] if plain else [])
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def read_catalog(spark: SparkSession, paths: list[str]) -> DataFrame:
