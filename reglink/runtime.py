@@ -74,3 +74,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread ``df`` evenly before CPU-heavy per-row work, splitting skewed partitions.
+
+    Small inputs are spread over the cores as by ``spread``; larger ones get a rebalance,
+    which adaptive execution uses to split partitions that hold too many rows (such as
+    one register member with a third of all records) and to merge tiny ones. This costs
+    a shuffle, so it is used on register-sized data, not on crawl-sized inputs that
+    arrive already split.
+    """
+    if df.isStreaming:
+        return df
+    spread_out = spread(df)
+    if spread_out is not df:
+        return spread_out
+    return df.hint("rebalance")
