@@ -7,6 +7,7 @@ that many files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from reglink.operators import staging
 from reglink.operators.dedupe import least_row_per_key
 from reglink.plans import inputs
 from reglink.plans.crawl import archive_counts
-from reglink.runtime import checkpointed, new_location
+from reglink.runtime import new_location
 from reglink.schemas import EXTRACTED_ENTITIES, EXTRACTED_PAGES, PAGE_TEXT_COLUMNS
 from reglink.sources import register_xml, warc
 from reglink.sources.tables import read_table_stream
@@ -87,6 +88,20 @@ def latest_versions(spark: SparkSession, paths: StreamPaths, keys: list[str], sc
     ).drop("_last", BATCH_COLUMN)
 
 
+def bucketed_by_name(entities: DataFrame, location: str) -> DataFrame:
+    """Store the staged register once, bucketed by name key, for per-batch joins.
+
+    Every micro-batch joins its pages with the register; with the register bucketed on
+    the join key, only the batch is shuffled, not the register, on every trigger.
+    """
+    spark = entities.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stream_register_{uuid.uuid4().hex[:12]}"
+    (entities.write.format("parquet").option("path", location)
+     .bucketBy(buckets, "_name_key").sortBy("_name_key").saveAsTable(name))
+    return spark.table(name)
+
+
 def stream_pages_append(spark: SparkSession, tables_dir: str, token: str = ".au",
                         location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract page rows from archive records as they arrive; append them exactly once."""
@@ -137,10 +152,10 @@ def stream_match_exact(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
                        location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Match arriving pages against the staged register and maintain the presence pairs."""
     paths = _paths(spark, "stream_match_exact", location)
-    entities = checkpointed(
-        staging.staged_entity_rows(inputs.raw_entities(spark, tables_dir), inputs.known_types(spark, tables_dir), as_of)
-        .select("abn", "entity_name", norm("entity_name").alias("_name_key"))
-    )
+    staged = staging.staged_entity_rows(
+        inputs.raw_entities(spark, tables_dir), inputs.known_types(spark, tables_dir), as_of
+    ).select("abn", "entity_name", norm("entity_name").alias("_name_key"))
+    entities = bucketed_by_name(staged, new_location(spark, "stream_register"))
 
     def matched(batch: DataFrame) -> DataFrame:
         pages = _trimmed(batch)
