@@ -128,6 +128,11 @@ def presence_by_state(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return _presence_by(spark, tables_dir, as_of, F.col("entity_state"))
 
 
+def presence_by_postcode(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per postcode: registered businesses, those with an exact web match, and the share."""
+    return _presence_by(spark, tables_dir, as_of, F.col("entity_postcode"))
+
+
 def presence_by_entity_type(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per entity type: registered businesses, those with an exact web match, and the share."""
     return _presence_by(spark, tables_dir, as_of, F.col("entity_type"))
