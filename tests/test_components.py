@@ -52,3 +52,20 @@ def test_entity_clusters_matches_union_find(spark, odd):
     want = union_find({(r.abn_a, r.abn_b) for r in pairs})
     got = {r.abn: (r.cluster, r.cluster_size) for r in resolution.entity_clusters(spark, odd).collect()}
     assert got == want
+
+
+def test_entity_clusters_ignore_an_abn_alone_with_near_names(spark, tmp_path):
+    from reglink.schemas import KNOWN_ENTITY_TYPES, RAW_ENTITIES
+
+    # Made-up register rows: one ABN holds two near names; two ABNs share another name.
+    base = ["Fixed Trust", "ACT", "", "2000", "NSW", "20100115", None]
+    rows = [("51000000001", "Acme Pty Ltd", *base), ("51000000001", "Acme Pty Ltd.", *base),
+            ("51000000002", "Zeta Holdings", *base), ("51000000003", "ZETA HOLDINGS", *base),
+            ("51000000004", "Zeta Holding", *base)]
+    spark.createDataFrame(rows, RAW_ENTITIES).write.parquet(str(tmp_path / "register_entities.parquet"))
+    spark.createDataFrame([("Fixed Trust",)], KNOWN_ENTITY_TYPES).write.parquet(
+        str(tmp_path / "known_entity_types.parquet"))
+    got = {r.abn: (r.cluster, r.cluster_size) for r in resolution.entity_clusters(spark, str(tmp_path)).collect()}
+    pairs = models.registered_near_duplicates(spark, str(tmp_path)).collect()
+    assert got == union_find({(r.abn_a, r.abn_b) for r in pairs})
+    assert got == {a: ("51000000002", 3) for a in ("51000000002", "51000000003", "51000000004")}
