@@ -1,11 +1,11 @@
 """Connected components of an edge list, labelled by the least node id.
 
-Label propagation with pointer jumping: every round each node takes the least label
-among itself and its neighbours, then jumps to its label's label (twice), which
-shortens chains geometrically. Each round is a few joins and grouped minimums; the
-labels are checkpointed to the shared folder so that lineage stays short and lost
-executors only redo one round. The loop ends when no label changes (a count is the
-only value that reaches the driver).
+Alternating large-star and small-star steps: each step links the neighbours of a node
+to the least of them, until every component is a star around its least node. Long
+chains shorten geometrically, so the number of steps grows with the logarithm of the
+graph, not with its diameter. Each step is a grouped minimum and a join; the edges are
+written to the shared folder so that lost executors redo one step only. The loop ends
+when the edge set stops changing (one count and checksum reach the driver).
 """
 
 from __future__ import annotations
@@ -15,42 +15,47 @@ from pyspark.sql import functions as F
 
 from reglink.runtime import checkpointed
 
-MAX_ROUNDS = 64
 
+def _link_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """One star step over ``edges(u, v)``: neighbours of u now point at u's least neighbour."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    joined = edges.join(least, "u")
+    if larger_only:
+        return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(src, dst)`` but the least of each
+    component. Ids may be of any orderable type; self-loops and nulls link nothing."""
+    current = checkpointed(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
+    )
+    checksum = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    before = current.agg(F.count(F.lit(1)), checksum).first()
+    while before[0]:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _link_to_least(both, larger_only=True).where(F.col("u") != F.col("v")).distinct()
+        current = checkpointed(_link_to_least(large, larger_only=False).where(F.col("u") != F.col("v")).distinct())
+        after = current.agg(F.count(F.lit(1)), checksum).first()
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``.
 
     ``component`` is the least node id (string order) of the node's component.
     """
     e = edges.select(F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
-    # Every node starts at the least of itself and its neighbours.
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    first = undirected.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
-    labels = checkpointed(nodes.join(first, "node", "left").select(
-        "node", F.least("node", F.coalesce("_m", "node")).alias("label")
-    ))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            undirected.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("_nl").alias("_m"))
-        )
-        new = labels.join(neighbour_min, "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        for _ in range(2):
-            parent = new.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-            new = new.join(parent, new["label"] == parent["_p"], "left").select(
-                "node", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")
-            )
-        new = checkpointed(new.withColumn("_changed", F.col("label") != F.col("_old")))
-        labels = new.select("node", "label")
-        if new.where("_changed").limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).where("node IS NOT NULL").distinct()
+    return nodes.join(component_stars(e), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
