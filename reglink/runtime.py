@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses the folder already set on the SparkContext, else ``spark.checkpoint.dir``
     from the session configuration. Checkpoints and the tables this library writes
-    live under it, so every executor can read them and lost work can be rebuilt.
+    live under it, so every executor can read them and lost work can be rebuilt. Only a
+    local session, which has no other machines, gets a temporary folder if none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="reglink-")
         if not configured:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: configure it to a folder that all "
