@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from reglink.llm.batches import mixed, text_blocks
 from reglink.runtime import spread
@@ -123,5 +124,5 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in kept), *columns], [*kept, "lang_pred", "score"])
 
     rows = docs.select(*kept)
-    schema = rows.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return spread(rows).mapInArrow(run, schema)
