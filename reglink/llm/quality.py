@@ -91,6 +91,8 @@ def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Factorizatio
     model = FactorizationMachine((sum(y for _, y, _, _ in sample) + 1) / (len(sample) + 2))
     if len({y for _, y, _, _ in sample}) == 2:
         model.fit([(*features(t, n), y) for _, y, t, n in sample])
+    else:
+        model.factors[:] = 0
     return model
 
 
