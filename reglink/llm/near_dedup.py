@@ -8,8 +8,10 @@ signature. Counting equal bit pairs, corrected for the quarter that agree by cha
 estimates the similarity and drops hopeless candidates; the rest are confirmed on their
 full texts, so every link is exact.
 
-Buckets are never expanded into all pairs: first every member meets its bucket's least
-member. Only members that still lie in different components are then paired.
+Buckets are never expanded into all pairs: first every member meets its bucket's centre,
+the text that shares the most buckets with others and so lies nearest to the source of
+a group of copies. Only members that still lie in different components are then paired,
+unless shingles that occur in one text alone already rule a link out.
 
 Null, empty and white-space texts have no shingles and link with nothing. Rows that
 share a doc_id keep one row each; a null doc_id never names a component of others.
@@ -81,6 +83,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, "text"):
+        sets = [s.view(np.int64) for s in _shingles([t.lower().split() for t in block.column("text").to_pylist()])]
+        yield pa.RecordBatch.from_arrays([block.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+
 def _agreeing(a: Column, b: Column) -> Column:
     """How many of the 128 retained bit pairs are equal."""
     differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 2].bitwiseXOR(b[i + 2]))) for i in range(2)]
@@ -120,37 +128,50 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
         F.min(F.struct("doc_id", "text_hash", "bits", "bands", "n_shingles")).alias("r"), F.min("doc_id").alias("least_id"),
     ).select("node", "least_id", "r.*"))
     buckets = nodes.select("node", "bits", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    crowded = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "bits", "n_shingles")).alias("first")).where("n > 1")
-    members = checkpointed(buckets.join(crowded.drop("n"), ["band", "key"]))
+    crowded = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowd = checkpointed(buckets.join(crowded, ["band", "key"]))
+    weighed = crowd.join(crowd.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    centres = weighed.groupBy("band", "key").agg(F.max(F.struct("weight", "node", "bits", "n_shingles")).alias("centre"))
+    members = checkpointed(crowd.drop("n").join(centres, ["band", "key"]))
 
     def similar(a: str, b: str) -> Column:
         sizes = F.least(f"{a}n_shingles", f"{b}n_shingles") * 100 >= F.greatest(f"{a}n_shingles", f"{b}n_shingles") * threshold_percent
         return sizes & (_agreeing(F.col(f"{a}bits"), F.col(f"{b}bits")) >= least_agreement(threshold_percent / 100))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
-        found = wanted.join(nodes.select("node", "doc_id", "text_hash"), "node")
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        found = wanted.distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
         same = texts["doc_id"].eqNullSafe(found["doc_id"]) & (texts["text_hash"] == found["text_hash"])
-        full = checkpointed(texts.join(found, same).select("node", "text").dropDuplicates(["node"]))
+        return checkpointed(texts.join(found, same).select("node", "text").dropDuplicates(["node"]))
+
+    def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
         joined = pairs.join(full.select(F.col("node").alias("src"), F.col("text").alias("text_a")), "src").join(
             full.select(F.col("node").alias("dst"), F.col("text").alias("text_b")), "dst")
         return checkpointed(joined.select("src", "dst", "text_a", "text_b").mapInArrow(_confirm(threshold_percent), "src binary, dst binary"))
 
-    to_first = checkpointed(members.where(F.col("node") != F.col("first.node")).where(similar("", "first.")).select(
-        F.col("first.node").alias("src"), F.col("node").alias("dst")).distinct())
-    links = confirmed(to_first)
+    to_centre = checkpointed(members.where(F.col("node") != F.col("centre.node")).where(similar("", "centre.")).select(
+        F.least("centre.node", "node").alias("src"), F.greatest("centre.node", "node").alias("dst")).distinct())
+    links = confirmed(to_centre, texts_of(to_centre.select(F.col("src").alias("node")).union(to_centre.select("dst"))))
     stars = component_stars(links)
     # Members of a bucket that the first round left in different components.
     placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")).select(
         "band", "key", "node", "bits", "n_shingles", "component")
     mixed_buckets = placed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
     rest = checkpointed(placed.join(mixed_buckets.select("band", "key"), ["band", "key"]))
+    full = texts_of(rest.select("node"))
+    # Shingles that no other of these texts holds are in no intersection, which bounds the similarity from above.
+    held = full.mapInArrow(_shingle_lists, "node binary, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    lone = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    rest = rest.join(lone, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("lone", F.lit(0))).drop("lone")
+    rest = checkpointed(rest.where(F.col("shared") * 100 >= F.col("n_shingles") * threshold_percent).join(nodes.select("node", "bands"), "node"))
     a, b = rest.alias("a"), rest.alias("b")
-    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
-    pairs = across.where(similar("a.", "b.")).select(
-        F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
-    pairs = checkpointed(pairs.join(to_first, ["src", "dst"], "left_anti"))
-    stars = component_stars(links.unionByName(confirmed(pairs)))
+    common = F.least("a.shared", "b.shared")
+    possible = common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * threshold_percent
+    met_before = F.arrays_overlap(F.slice("a.bands", 1, F.col("a.band")), F.slice("b.bands", 1, F.col("a.band")))
+    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                    & possible & similar("a.", "b.") & ~met_before)
+    pairs = across.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
+    pairs = checkpointed(pairs.join(to_centre, ["src", "dst"], "left_anti"))
+    stars = component_stars(links.unionByName(confirmed(pairs, full)))
     placed = checkpointed(nodes.select("node", "least_id").join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
     labelled = placed.join(least, "component").select("node", "component_id")
