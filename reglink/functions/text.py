@@ -39,7 +39,7 @@ def url_host(c) -> Column:
 
     Port and user info are kept, unlike ``parse_url``.
     """
-    return F.split_part(F.split_part(col_(c), F.lit("://"), F.lit(2)), F.lit("/"), F.lit(1))
+    return F.regexp_extract(col_(c), r"(?s)^.*?://([^/]*)", 1)
 
 
 def host_without_port(c) -> Column:

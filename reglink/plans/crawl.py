@@ -93,8 +93,8 @@ STALE_AFTER_DAYS = 10
 
 def crawl_week_start(crawl_id) -> F.Column:
     """Monday of the ISO week named by a crawl id ``CC-MAIN-<year>-<week>``."""
-    year = F.regexp_extract(crawl_id, r"CC-MAIN-([0-9]{4})-", 1).cast("int")
-    week = F.regexp_extract(crawl_id, r"CC-MAIN-[0-9]{4}-([0-9]+)", 1).cast("int")
+    year = F.regexp_extract(crawl_id, r"CC-MAIN-([0-9]{4})-", 1).try_cast("int")
+    week = F.regexp_extract(crawl_id, r"CC-MAIN-[0-9]{4}-([0-9]+)", 1).try_cast("int")
     jan4 = F.make_date(year, F.lit(1), F.lit(4))
     week_one = F.date_sub(jan4, F.weekday(jan4))
     return F.date_add(week_one, (week - 1) * 7)

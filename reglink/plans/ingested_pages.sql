@@ -1,5 +1,3 @@
--- Page rows of the listed 2025 archives, first 200000 by crawl, manifest line and record.
-SELECT url, company_name, industry, ingested_at FROM (
-    SELECT p.*, row_number() OVER (ORDER BY l.crawl_id, l.line_no, p.record_no) AS position
-    FROM extract_pages p JOIN manifest_lines l ON l.line = p.wat_path
-) ordered WHERE position <= 200000
+-- Page rows of the archives that the year's manifests list.
+SELECT url, company_name, industry, ingested_at FROM extract_pages
+WHERE wat_path IN (SELECT line FROM manifest_lines)

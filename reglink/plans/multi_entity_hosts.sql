@@ -1,4 +1,4 @@
 -- Hosts whose pages match two or more ABNs exactly.
-SELECT lower(split_part(split_part(url, '://', 2), '/', 1)) AS host, count(DISTINCT abn) AS abn_count,
+SELECT lower(regexp_extract(url, '^.*?://([^/]*)', 1, 's')) AS host, count(DISTINCT abn) AS abn_count,
        count(DISTINCT lower(trim(url, ' '))) AS urls
 FROM company_dimension GROUP BY 1 HAVING count(DISTINCT abn) >= 2

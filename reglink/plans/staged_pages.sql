@@ -1,6 +1,6 @@
 -- Staged web pages: valid rows, one per (normalised url, normalised title), numbered by that key.
 WITH flagged AS (
-    SELECT *, split_part(split_part(url, '://', 2), '/', 1) AS host FROM crawl_companies
+    SELECT *, regexp_extract(url, '^.*?://([^/]*)', 1, 's') AS host FROM crawl_companies
 ),
 valid AS (
     SELECT * FROM flagged

@@ -1,28 +1,15 @@
-"""Raw-table writes, the deterministic cap, merges, publishing and the full run."""
+"""Raw-table writes, merges, publishing and the full run."""
 
 from __future__ import annotations
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
-from reglink.operators.cap import first_rows
-from reglink.plans import ingest, inputs, models
+from reglink.plans import ingest, inputs, models, reference_sql
 from reglink.runtime import new_location
 from reglink.schemas import RAW_ENTITIES
 from reglink.sinks.tables import read_raw, write_load
-from tests.conftest import canonical
-
-
-def test_cap_equals_sort_and_limit(spark):
-    rng = random.Random(3)
-    rows = [(rng.randint(0, 6), rng.randint(0, 3), rng.randint(0, 50)) for _ in range(400)]
-    df = spark.createDataFrame(rows, "crawl long, line long, rec long")
-    ordered = sorted(rows)
-    for limit in (0, 1, 37, 200, 399, 400, 1000):
-        got = sorted(tuple(r) for r in first_rows(df, limit, ["crawl", "line"], "rec").collect())
-        assert got == sorted(ordered[:limit])
+from tests.conftest import canonical, duck
 
 
 def test_write_modes(spark, sf0001):
@@ -88,26 +75,8 @@ def test_publish_replaces_models(spark, sf0001):
     assert spark.table("t_match_fuzzy").where(F.col("name_distance") == 0).count() == first["match_exact"]
 
 
-def test_binding_cap_on_archives_equals_ordered_cut(spark, sf001):
-    from reglink.plans import reference_sql
-    from tests.conftest import duck
-
-    rows = ingest.page_load_rows(inputs.crawl_catalog(spark, sf001), inputs.wat_paths(spark, sf001),
-                                 inputs.wat_records(spark, sf001), limit=500)
-    sql = reference_sql.composed("ingested_pages").replace("position <= 200000", "position <= 500")
-    want = duck(sf001).execute(sql).fetchall()
-    assert len(want) == 500
+def test_page_load_equals_reference_sql(spark, sf001):
+    rows = ingest.page_load_rows(inputs.crawl_catalog(spark, sf001), inputs.wat_paths(spark, sf001), inputs.wat_records(spark, sf001))
+    want = duck(sf001).execute(reference_sql.composed("ingested_pages")).fetchall()
+    assert len(want) > 500
     assert canonical(rows.collect()) == canonical(want)
-
-
-def test_waves_cut_like_a_single_pass(spark, odd):
-    from reglink.sources import crawl_catalog
-    from reglink.sources.tables import read_table
-
-    catalog, paths = inputs.crawl_catalog(spark, odd), inputs.wat_paths(spark, odd)
-    records = read_table(spark, odd, "wat_records")
-    ranked = crawl_catalog.ranked_manifest_lines(catalog, paths)
-    for limit in (0, 1, 700, 1500, None, 10**9):
-        waves = ingest.capped_pages_in_waves(ranked, records, limit=limit, first_wave=1)
-        once = ingest.page_load_rows(catalog, paths, records, limit=limit)
-        assert canonical(waves.collect()) == canonical(once.collect()), limit
