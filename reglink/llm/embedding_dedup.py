@@ -7,7 +7,9 @@ by its cosine in double precision. A pair that meets in several lists counts in
 first. Equal vectors are compared once and counted with their number.
 
 The number of pivots grows with the square root of the vectors; pivots are a bounded
-sample, but every vector is indexed. Vectors that are null, zero, or hold null or
+sample, but every vector is indexed. No two pivots lie within twice the angle of a link:
+a large group of near copies would else hold many pivots, all about equally near, and
+its members would seldom share two. Vectors that are null, zero, or hold null or
 non-finite components link with nothing, as do vectors of different lengths.
 """
 
@@ -26,6 +28,8 @@ from reglink.runtime import checkpointed, spread
 
 NEAREST = 6
 MAX_PIVOTS = 2048
+# Vectors looked at for each wanted pivot, as those close to a chosen one are passed over.
+CANDIDATES = 4
 BLOCK = 1024
 
 
@@ -35,6 +39,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _apart(points: np.ndarray, wanted: int, closest: float) -> np.ndarray:
+    """The first ``wanted`` points whose cosines with each other stay below ``closest``."""
+    chosen, n = np.empty_like(points[:wanted]), 0
+    for point in points:
+        if n == len(chosen):
+            break
+        if not (chosen[:n] @ point >= closest).any():
+            chosen[n] = point
+            n += 1
+    return chosen[:n]
+
+
 def _forest(linked: np.ndarray) -> np.ndarray:
     """A parent for every row of a symmetric link matrix; -1 for roots."""
     parent, seen = np.full(len(linked), -1), np.zeros(len(linked), bool)
@@ -63,8 +79,8 @@ def embedding_links(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
     wanted = int(min(MAX_PIVOTS, max(32, 2 * count**0.5)))
     pivots: dict[int, np.ndarray] = {}
     for r in nodes.select(F.size("embedding").alias("d")).distinct().collect():
-        chosen = nodes.where(F.size("embedding") == r.d).orderBy("node").limit(wanted).select("embedding").toPandas()
-        pivots[r.d] = _unit(chosen["embedding"])
+        chosen = nodes.where(F.size("embedding") == r.d).orderBy("node").limit(CANDIDATES * wanted).select("embedding").toPandas()
+        pivots[r.d] = _apart(_unit(chosen["embedding"]), wanted, 2 * threshold**2 - 1)
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,16 +111,14 @@ def embedding_links(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
             own = frame["own"].to_numpy()
             linked &= own[:, None] != own[None, :]
         np.fill_diagonal(linked, False)
-        a, b = np.nonzero(linked)
-        if near.shape[1] > 1 and len(a):
-            for at in range(0, len(a), 1 << 16):
-                x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
-                common = (near[x][:, :, None] == near[y][:, None, :]).any(axis=2)
-                first = common.argmax(axis=1)
-                common[np.arange(len(x)), first] = False
-                met = near[x, first].astype(np.int64) * width + near[x, common.argmax(axis=1)]
-                later = met != frame["list"].iat[0]
-                linked[x[later], y[later]] = False
+        if linked.any():
+            # Pairs that share a pivot before this list's second one, besides its first, met in an earlier list.
+            first, second = divmod(int(frame["list"].iat[0]), width)
+            row, column = np.nonzero((near < second) & (near != first))
+            points, at = np.unique(near[row, column], return_inverse=True)
+            holds = np.zeros((len(near), len(points)), np.float32)
+            holds[row, at] = 1
+            linked &= holds @ holds.T == 0
         links, parent = linked @ frame["copies"].to_numpy(), _forest(linked)
         names = frame["node"].to_numpy()
         found = links > 0

@@ -22,3 +22,17 @@ def test_links_and_odd_vectors(spark, monkeypatch):
     assert all(got[i].n_links <= n for i, n in enumerate(want))
     assert sum(got[i].n_links for i in range(len(want))) >= 0.9 * want.sum()
     assert all(got[len(vectors) + i].n_links == 0 and got[len(vectors) + i].kept for i in range(len(odd)))
+
+
+def test_links_inside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=64)
+    vectors = np.vstack([base + rng.normal(size=(1000, 64)) * 0.15, np.repeat(rng.normal(size=(1000, 64)), 2, axis=0) + rng.normal(size=(2000, 64)) * 0.1])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    got = {r.vec_id: r.n_links for r in embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(got[i] <= n for i, n in enumerate(want))
+    for part in (slice(0, 1000), slice(1000, 3000)):
+        found = sum(got[i] for i in range(3000)[part])
+        assert found >= 0.9 * want[part].sum(), found / want[part].sum()
