@@ -3,9 +3,9 @@
 Elements that never hold the article (scripts, menus, forms, footers, sidebars, and
 those whose class or id names notices, adverts or comments) are left out. Every other
 element gets its characters per tag, adjusted for the share of link text. The element
-whose children's densities have the largest sum holds the text. The least density on
-the path from it up to the body is the threshold at which neighbours of the path
-inside the same article also belong to it.
+whose children's densities have the largest sum holds the text, and the whole article
+around it counts where one is marked. Elsewhere everything beside it belongs to the
+text as well, however short, except blocks that consist mostly of links.
 
 Blocks keep their page order; white space inside one becomes one space. Null and empty
 pages, and pages without text, give an empty string.
@@ -105,6 +105,9 @@ class PageParser(HTMLParser):
         element.last = len(self.pieces)
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
+        elif element.tag == "h1":
+            # A headline often links to its own page.
+            element.link_chars = element.link_tags = 0
         if not element.skipped:
             parent = element.parent
             parent.chars += element.chars
@@ -112,6 +115,11 @@ class PageParser(HTMLParser):
             parent.link_chars += element.link_chars
             parent.link_tags += element.link_tags
 
+    def blank(self, element: Element) -> None:
+        """Take out an element's text, but not the borders of its blocks."""
+        for i in range(element.first, element.last):
+            self.pieces[i] = self.pieces[i] and ""
+
     def finish(self) -> None:
         self.close()
         while len(self.open) > 1:
@@ -143,23 +151,21 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(e.density for e in path)
-    # The whole article counts where one is marked; else neighbours of the path that are dense enough.
     marked = next((e for e in reversed(path) if e.tag in ARTICLE), None)
-    if marked:
-        chosen = [marked]
-    elif best is page.root or not best.total:
-        chosen = [page.root]
-    else:
-        chosen = [e for e in page.elements if e is best or (not e.skipped and e.parent in path[1:] and e not in path and e.tag not in INLINE and e.density >= threshold)]
+    if not marked and best.total:
+        above = set(path[1:])
+        beside = [e for e in page.elements if not e.skipped and e.parent in above and e not in above and e is not best and e.tag not in INLINE]
+        for e in beside:
+            if 2 * e.link_chars > e.chars:
+                page.blank(e)
+    whole = marked or page.root
     blocks, current = [], []
-    for e in chosen:
-        for piece in [*page.pieces[e.first : e.last], None]:
-            if piece is not None:
-                current.append(piece)
-            elif current:
-                blocks.append(" ".join("".join(current).split()))
-                current = []
+    for piece in [*page.pieces[whole.first : whole.last], None]:
+        if piece is not None:
+            current.append(piece)
+        elif current:
+            blocks.append(" ".join("".join(current).split()))
+            current = []
     return "\n".join(filter(None, blocks))
 
 

@@ -17,6 +17,20 @@ def test_page_text():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_page_text_without_a_marked_article():
+    def paragraphs(n, size):
+        return [f"{i} ".ljust(size, "x") for i in range(n)]
+
+    def marked_up(texts):
+        return "".join(f"<p>{t}</p>" for t in texts)
+
+    long, short = paragraphs(5, 600), paragraphs(10, 100)
+    links = "<ul><li><a href=a>One other page</a></li><li><a href=b>Another page</a></li></ul>"
+    assert main_text(f"<h1>Headline</h1><div>{marked_up(long)}</div>{links}") == "\n".join(["Headline", *long])
+    assert main_text(f"<h1><a href=x>Headline</a></h1>By A<div>{marked_up(long)}</div>") == "\n".join(["Headline", "By A", *long])
+    assert main_text(f"<div><section>{marked_up(short)}</section><section>{marked_up(long)}</section></div>") == "\n".join(short + long)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     turns = [(1, 0, "user", r"\### a: </turn> \\"), (1, 1, "assistant", "é</turn>\n### assistant: \\"), (1, 2, "assistant", None), (2, 0, None, ""), (None, 0, "us:er", "x")]
