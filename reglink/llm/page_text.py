@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
 Elements that never hold the article (scripts, menus, forms, footers, sidebars, and
-those whose class or id names notices, adverts or comments) are left out. Every other
+those whose class or id names notices, adverts or comments) are left out. A class or id
+does not count where the element holds a marked article or, on pages without one, at
+least half of the text: it then names the layout of a wrapper. Every other
 element gets its characters per tag, adjusted for the share of link text. The element
 whose children's densities have the largest sum holds the text, and the whole article
 around it counts where one is marked. Elsewhere everything beside it belongs to the
@@ -28,10 +30,12 @@ from reglink.runtime import spread
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SKIPPED = set("script style noscript template head title nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
-# Words in a class, id or role that name something other than the article.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|comments?|replies|disqus|related|share|sharing|social|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# A class, id or role that as a whole names something other than the article: "site-footer", but not "has-sidebar".
+_SIDE = (
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav[a-z]*|menu|"
+    r"breadcrumbs?|sidebar|footer|comments?|replies|disqus|related|share|sharing|social|complementary|contentinfo)")
+_PART = r"(?:site|page|post|posts|main|top|bottom|left|right|primary|secondary|area|section|container|wrapper|wrap|inner|box|block|bar|list|item|items|links?|buttons?|icons?|widget|form|thread|[0-9]+(?:x[0-9]+)?)"
+SIDE_NAME = re.compile(rf"(?:{_PART}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PART}))*", re.I)
 ARTICLE = {"article", "main"}
 # Start tags that end an open paragraph or an open item of the same list, table or definition.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -39,12 +43,15 @@ HOLDERS = {"ul", "ol", "dl", "table", "body", "article", "main", "div", "section
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total")
+    __slots__ = ("tag", "parent", "skipped", "side", "inside", "holds_article", "text", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, first: int):
         self.tag, self.parent, self.skipped, self.first, self.last = tag, parent, skipped, first, first
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.side = self.holds_article = False
+        self.inside = parent is not None and (parent.inside or parent.tag in ARTICLE)
+        self.text = 0
 
 
 class PageParser(HTMLParser):
@@ -77,10 +84,11 @@ class PageParser(HTMLParser):
                 self.pieces.append(" ")
             return
         parent = self.open[-1]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        page_header = tag == "header" and not any(e.tag in ARTICLE for e in self.open)
-        skipped = parent.skipped or tag in SKIPPED or page_header or bool(names and tag not in ARTICLE and SKIPPED_NAMES.search(names)) or any(k == "hidden" for k, _ in attrs)
-        self.open.append(Element(tag, parent, skipped, len(self.pieces)))
+        element = Element(tag, parent, parent.skipped or tag in SKIPPED or any(k == "hidden" for k, _ in attrs), len(self.pieces))
+        element.skipped |= tag == "header" and not element.inside
+        if tag not in ARTICLE:
+            element.side = any(SIDE_NAME.fullmatch(name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.split())
+        self.open.append(element)
         self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
@@ -99,21 +107,40 @@ class PageParser(HTMLParser):
         if not element.skipped:
             self.pieces.append(data)
             element.chars += len(data.strip())
+            element.text = element.chars
 
     def _close(self) -> None:
-        element = self.open.pop()
-        element.last = len(self.pieces)
-        if element.tag == "a":
-            element.link_chars, element.link_tags = element.chars, element.tags + 1
-        elif element.tag == "h1":
-            # A headline often links to its own page.
-            element.link_chars = element.link_tags = 0
-        if not element.skipped:
-            parent = element.parent
-            parent.chars += element.chars
-            parent.tags += element.tags + 1
-            parent.link_chars += element.link_chars
-            parent.link_tags += element.link_tags
+        self.open.pop().last = len(self.pieces)
+
+    def _leave_out_sides(self) -> None:
+        """Skip elements by their names, unless they hold the article."""
+        marked = False
+        for e in reversed(self.elements[1:]):
+            if e.text:
+                e.parent.text += e.text
+                article = e.tag in ARTICLE and not e.inside
+                e.parent.holds_article |= article or e.holds_article
+                marked |= article
+        for e in self.elements[1:]:
+            if e.parent.skipped:
+                e.skipped = True
+            elif e.side and not e.skipped and not e.holds_article and (marked or 2 * e.text < self.root.text):
+                e.skipped = True
+                self.blank(e)
+
+    def _count(self) -> None:
+        """Add the characters and tags of every element to its parent."""
+        for e in reversed(self.elements[1:]):
+            if e.tag == "a":
+                e.link_chars, e.link_tags = e.chars, e.tags + 1
+            elif e.tag == "h1":
+                # A headline often links to its own page.
+                e.link_chars = e.link_tags = 0
+            if not e.skipped:
+                e.parent.chars += e.chars
+                e.parent.tags += e.tags + 1
+                e.parent.link_chars += e.link_chars
+                e.parent.link_tags += e.link_tags
 
     def blank(self, element: Element) -> None:
         """Take out an element's text, but not the borders of its blocks."""
@@ -125,6 +152,8 @@ class PageParser(HTMLParser):
         while len(self.open) > 1:
             self._close()
         self.root.last = len(self.pieces)
+        self._leave_out_sides()
+        self._count()
 
 
 def density(e: Element, page_link_share: float) -> float:

@@ -31,6 +31,15 @@ def test_page_text_without_a_marked_article():
     assert main_text(f"<div><section>{marked_up(short)}</section><section>{marked_up(long)}</section></div>") == "\n".join(short + long)
 
 
+def test_page_text_in_wrappers_named_after_side_parts():
+    side = "<div class='widget sidebar-left'>Other things</div><div id=site-footer>Imprint</div>"
+    for name in ("has-sidebar", "no-sidebar", "no-comments", "sidebar", "page social"):
+        assert main_text(f"<div class='{name}'><article><p>The text</p></article>{side}</div>") == "The text"
+        assert main_text(f"<div class='{name}'><div><p>The first part of the text</p><p>The second part</p></div>{side}</div>") == "The first part of the text\nThe second part"
+    comments = "<div id=comments><article><p>A comment longer than the text</p></article></div>"
+    assert main_text(f"<main><p>The text</p>{comments}</main>") == "The text"
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     turns = [(1, 0, "user", r"\### a: </turn> \\"), (1, 1, "assistant", "é</turn>\n### assistant: \\"), (1, 2, "assistant", None), (2, 0, None, ""), (None, 0, "us:er", "x")]
