@@ -6,8 +6,11 @@ Gradient-boosted trees judge each proposal by its format and its surroundings; a
 threshold per kind, set for a target precision on samples kept apart, selects
 the spans that join the base ones where they overlap none of them.
 
-The trees learn from the texts themselves: proposals that a strict pattern confirms are
-positive, the others negative. Null and empty texts have no spans.
+The trees learn from the texts themselves. Strict matches, as they stand and rewritten
+into loose forms in their own surroundings, are positive; cards and IP addresses made invalid are negative.
+Other proposals that overlap no strict match may be either: those that a first model
+scores like the positive ones are left out, the rest are negative. A kind without any
+strict match in the sample gets no further spans. Null and empty texts have no spans.
 """
 
 from __future__ import annotations
@@ -44,6 +47,9 @@ CUES = {
 # At most about this many texts are used for fitting, chosen by a hash of the text.
 SAMPLE_TEXTS = 4000
 TARGET_PRECISION = 0.98
+# An unconfirmed proposal is doubtful if it scores above this share of the positive ones kept apart.
+DOUBTFUL_SHARE = 0.05
+LOOSE_FORMS = 4
 
 
 def luhn(digits: str) -> bool:
@@ -120,18 +126,76 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-self.prior - self.rate * sum(self._apply(t, x) for t in self.trees)))
 
 
+def loose_forms(kind: str, match: str) -> list[str]:
+    """A strict match in forms that the strict pattern misses."""
+    parts = re.findall("[0-9]+", match)
+    if kind == "email":
+        name, host = match.split("@")
+        return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name}[at]{host}", f"{name} @ {host}"]
+    if kind == "ip":
+        return [" . ".join(parts), ",".join(parts), ". ".join(parts)]
+    if kind == "card":
+        fours = re.findall("[0-9]{1,4}", "".join(parts))
+        return ["/".join(fours), ".".join(fours), "_".join(fours)]
+    # A number right behind a phone number makes the strict pattern take both as one.
+    return [match[1:], "00" + match[1:], ".".join(parts), f"{match} {'1' * 16}"]
+
+
+def invalid_form(kind: str, match: str) -> str:
+    """A card with a wrong check digit or an IP address with a part over 255; other kinds stay."""
+    if kind == "card":
+        return match[:-1] + str((int(match[-1]) + 1) % 10)
+    return re.sub("^[0-9]+", lambda m: str(300 + int(m[0])), match) if kind == "ip" else match
+
+
+def rewritten(text: str, spans: list[tuple[int, int, int]], form) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with ``form(kind, match)`` in place of each span, and where these are; overlapping spans keep the first."""
+    parts, places, end, size = [], [], 0, 0
+    for start, stop, kind in sorted((s, e, k) for k, s, e in spans):
+        if start >= end:
+            new = form(KINDS[kind], text[start:stop])
+            size += start - end
+            places.append((kind, size, size + len(new)))
+            parts += [text[end:start], new]
+            size, end = size + len(new), stop
+    return "".join([*parts, text[end:]]), places
+
+
+def unconfirmed(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Proposals that overlap no base span."""
+    return [p for p in proposals(text) if not any(p[1] < e and s < p[2] for _, s, e in base)]
+
+
+def examples(text: str) -> Iterator[tuple[list[float], int]]:
+    """Features of proposals with 1 for personal data, 0 for other text and -1 where that is unknown."""
+    spans = base_spans(text)
+    for p in proposals(text):
+        if any(p[0] == k and p[1] < e and s < p[2] for k, s, e in spans):
+            yield features(text, p), 1
+    for p in unconfirmed(text, spans):
+        yield features(text, p), -1
+    forms = [(lambda kind, match, n=n: (f := loose_forms(kind, match))[n % len(f)], 1) for n in range(LOOSE_FORMS)]
+    for form, label in [*forms, (invalid_form, 0)] if spans else []:
+        new, places = rewritten(text, spans, form)
+        for p in unconfirmed(new, base_spans(new)):
+            if any(p[0] == k and p[1] < e and s < p[2] for k, s, e in places):
+                yield features(new, p), label
+
+
 def fit(texts: list[str]) -> tuple[BoostedTrees, list[float]] | None:
-    """Trees and the threshold of each kind; None where the texts hold nothing to learn from."""
-    x, y = [], []
-    for text in texts:
-        spans = base_spans(text)
-        for p in proposals(text):
-            x.append(features(text, p))
-            y.append(any(p[0] == k and p[1] < e and s < p[2] for k, s, e in spans))
-    if len(set(y)) < 2:
+    """Trees and the threshold of each kind; None where the texts hold too little to learn from."""
+    found = [(x, y, i % 4 == 0) for i, text in enumerate(texts) for x, y in examples(text)]
+    if not found:
+        return None
+    x, y, apart = (np.array(c, kind) for c, kind in zip(zip(*found), (float, int, bool)))
+    if not (y[apart] == 1).any() or not (y[~apart] == 1).any():
         return None
-    x, y = np.array(x, float), np.array(y, float)
-    apart = np.arange(len(y)) % 4 == 0
+    score, known = BoostedTrees(x[~apart], y[~apart] == 1).predict(x), np.ones(len(y), bool)
+    for kind in range(4):
+        mine = x[:, 0] == kind
+        if (true := score[mine & apart & (y == 1)]).size:
+            known &= ~(mine & (y == -1) & (score >= np.quantile(true, DOUBTFUL_SHARE)))
+    x, y, apart = x[known], y[known] == 1, apart[known]
     model = BoostedTrees(x[~apart], y[~apart])
     p, thresholds = model.predict(x[apart]), []
     for kind in range(4):
@@ -154,7 +218,7 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS):
 def find_spans(text: str, model) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Base spans, and base plus selected spans, both by kind and start."""
     base = base_spans(text)
-    more = [p for p in proposals(text) if not any(p[1] < e and s < p[2] for _, s, e in base)] if model else []
+    more = unconfirmed(text, base) if model else []
     chosen = list(base)
     if more:
         scores = model[0].predict(np.array([features(text, p) for p in more], float))

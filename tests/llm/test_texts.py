@@ -1,6 +1,7 @@
 """Small cases of the operators that work on one text, page or conversation at a time."""
 
 import hashlib
+import random
 import zlib
 
 from reglink.llm import chat, language_id, personal_data, quality, sharding
@@ -65,6 +66,28 @@ def test_personal_data():
     assert personal_data.fit(["nothing here"]) is None
 
 
+def test_personal_data_in_loose_forms_however_common():
+    # Made-up addresses and numbers; two texts of three hold loose forms, and all hold a date and an order number.
+    rng = random.Random(5)
+
+    def text(form):
+        phone = f"+{rng.randint(20, 99)} {rng.randint(100, 999)} {rng.randint(1000, 9999)} {rng.randint(100, 999)}"
+        email = f"{rng.choice('abcde')}{rng.randint(1, 99)}@mail{rng.randint(1, 9)}.example.org"
+        phone, email = (personal_data.loose_forms(k, m)[form] if form is not None else m for k, m in (("phone", phone), ("email", email)))
+        other = f"on 20{rng.randint(10, 29)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}, order {rng.randint(10**8, 10**9 - 1)}"
+        return f"Please call {phone}, or write to {email}; {other}, thank you", phone, email, other
+
+    model = personal_data.fit([text((None, 0, 1)[i % 3])[0] for i in range(600)])
+    found = wrong = 0
+    for i in range(300):
+        t, phone, email, other = text(i % 3)
+        spans = [t[s:e] for _, s, e in personal_data.find_spans(t, model)[1]]
+        found += (phone in spans) + (email in spans)
+        wrong += any(s in other for s in spans)
+    assert found >= 0.9 * 600, found
+    assert wrong <= 0.05 * 300, wrong
+
+
 def test_shards_are_even_with_a_hot_id(spark):
     rows = [(7, "x" * 99)] * 600 + [(i, "é" * (i % 50)) for i in range(800)] + [(None, None)]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
