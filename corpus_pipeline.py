@@ -27,19 +27,25 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return language_id.identify(docs.select(COLUMNS), model).where(F.col("lang_pred") != language_id.UNKNOWN).select(COLUMNS)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row`` of their own, since a doc_id may be null or repeated."""
+    return checkpointed(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; repeated rows count as duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id", "text_hash").distinct()
-    rows = docs.select(COLUMNS).withColumn("text_hash", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_hash"] == kept["text_hash"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(COLUMNS)
+    """Keep the document of least doc_id of each group of near duplicates; null ids come last."""
+    rows = with_row_keys(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("least")).select("least.row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are passages of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    # The least doc_id of a group stands for its rows, so ids are unique here but for null ones.
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    rows = with_row_keys(docs)
+    found = decontamination.contamination(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
