@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Drop documents whose language cannot be told: those without any letter."""
     model = language_id.train(docs)
     if model is None:
-        return docs.select(COLUMNS)
+        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify(docs.select(COLUMNS), model).where(F.col("lang_pred") != language_id.UNKNOWN).select(COLUMNS)
 
 

@@ -27,3 +27,9 @@ def test_near_duplicate_stage_tells_rows_apart(spark, tmp_path):
     left = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert len(left) == 3
     assert {(r.doc_id, r.text.split()[0]) for r in left} == {(None, "copy0"), (2, "pair0"), (2, "lone0")}
+
+
+def test_language_stage_without_labels(spark):
+    rows = [(1, "été", None, "s", 3), (2, "12 !", None, "s", 4), (3, None, None, "s", None), (4, "", None, "s", 0)]
+    left = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert [r.doc_id for r in left] == [1]
