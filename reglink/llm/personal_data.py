@@ -105,14 +105,18 @@ class BoostedTrees:
         self.rate = rate
 
     def _grow(self, x, gradient, weight, cuts, depth):
-        def gain(rows):
-            return gradient[rows].sum() ** 2 / (weight[rows].sum() + 1)
+        def gain(g, w):
+            return g**2 / (w + 1)
 
         if depth and len(x) > 1:
-            splits = [(gain(x[:, f] <= c) + gain(x[:, f] > c), f, c) for f in range(x.shape[1]) for c in cuts[f]]
+            g, w, splits = gradient.sum(), weight.sum(), []
+            for f, at in enumerate(cuts):
+                below = (x[:, f, None] <= at).astype(float)
+                low, mass = gradient @ below, weight @ below
+                splits += zip(gain(low, mass) + gain(g - low, w - mass), [f] * len(at), at)
             best, f, c = max(splits)
             left = x[:, f] <= c
-            if best > gain(slice(None)) + 1e-9 and 0 < left.sum() < len(x):
+            if best > gain(g, w) + 1e-9 and 0 < left.sum() < len(x):
                 return f, c, *(self._grow(x[s], gradient[s], weight[s], cuts, depth - 1) for s in (left, ~left))
         return float(gradient.sum() / (weight.sum() + 1))
 
