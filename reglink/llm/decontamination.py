@@ -9,6 +9,7 @@ whole. Blocks of documents are independent, and a frequent term costs no shuffle
 
 Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters. Null
 and empty texts have no words; an item without words occurs nowhere.
+Passages of an item with a null item_id count as hits, but name no item.
 """
 
 from __future__ import annotations
@@ -101,9 +102,9 @@ class Postings:
         return found
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     block, size = [], 0
-    for row in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("item_id IS NOT NULL").toLocalIterator():
+    for row in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         words = words_of(row[1])
         if words:
             block.append((row[0], words))
@@ -115,14 +116,14 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
         yield block
 
 
-def _phrases(block: list[tuple[str, list[bytes]]], window: int) -> dict[int, tuple[np.ndarray, list[list[str]]]]:
+def _phrases(block: list[tuple[str | None, list[bytes]]], window: int) -> dict[int, tuple[np.ndarray, list[list[str]]]]:
     """Distinct windows by length, each with the items that hold it."""
     hashes, starts = hashed_words([words for _, words in block])
     owners: dict[int, dict[bytes, set[str]]] = {}
     for (item, words), start in zip(block, starts):
         size = min(window, len(words))
         for i in range(start, start + len(words) - size + 1):
-            owners.setdefault(size, {}).setdefault(hashes[i : i + size].tobytes(), set()).add(item)
+            owners.setdefault(size, {}).setdefault(hashes[i : i + size].tobytes(), set()).update([] if item is None else [item])
     return {size: (np.frombuffer(b"".join(found), np.uint64).reshape(-1, size), [sorted(s) for s in found.values()]) for size, found in owners.items()}
 
 
