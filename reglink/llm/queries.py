@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reglink.llm import decontamination, embedding_dedup, language_id, near_dedup, page_text, personal_data, quality, sharding, word_bpe
+from reglink.llm import decontamination, embedding_dedup, language_id, near_dedup, page_text, personal_data, quality, sharding, top_k, word_bpe
 from reglink.sources.tables import read_table
 
 
@@ -72,3 +72,8 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best rows by inner product for every hundredth embedding."""
+    return top_k.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
