@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,10 +62,26 @@ def write_table(df: DataFrame, name: str, location: str | None = None, mode: str
 
 
 def publish(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Publish ``df`` as the named catalog table ``name`` stored at ``location``.
+    """Publish ``df`` as the catalog table ``name``, stored in a new folder under ``location``.
 
-    Publishing again replaces the table; it never appends.
+    Rows are written first; then the name moves to the new folder at once. Readers thus
+    see the old table or the new one, never a part of it, and a failed run changes
+    nothing. Earlier versions stay in their folders. Returns this version.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return spark.table(name)
+    version = f"{location}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    stored = spark.read.schema(df.schema).parquet(version)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
+    return stored
+
+
+def observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
+    """``df`` and its counts, which are known once ``df`` has been written: no second pass is made for them."""
+    observation = Observation()
+    return df.observe(observation, *(F.coalesce(c, F.lit(0)).alias(name) for name, c in counts.items())), observation

@@ -20,13 +20,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _storage(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """Completely written tables ``<path>/<name>=<number>`` by number."""
+    if not _is_directory(spark, path):
+        return {}
+    fs, hpath = _storage(spark, path)
+    folders = [str(f.getPath().toString()) for f in fs.listStatus(hpath) if f.isDirectory() and f.getPath().getName().startswith(f"{name}=")]
+    return {int(f.rsplit("=", 1)[1]): f for f in folders if fs.exists(_storage(spark, f"{f}/_SUCCESS")[1])}
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files, with the declared schema.
 

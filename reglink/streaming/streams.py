@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reglink.functions.rules import DEFAULT_AS_OF
 from reglink.functions.text import norm
@@ -22,19 +23,21 @@ from reglink.plans.crawl import archive_counts
 from reglink.runtime import new_location
 from reglink.schemas import EXTRACTED_ENTITIES, EXTRACTED_PAGES, PAGE_TEXT_COLUMNS
 from reglink.sources import register_xml, warc
-from reglink.sources.tables import read_table_stream
+from reglink.sources.tables import numbered_folders, read_table_stream
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT = "upto"
 
 
 @dataclass
 class StreamPaths:
     checkpoint: str
     table: str
+    snapshots: str
 
     @classmethod
     def under(cls, location: str) -> "StreamPaths":
-        return cls(f"{location}/checkpoint", f"{location}/table")
+        return cls(f"{location}/checkpoint", f"{location}/table", f"{location}/snapshots")
 
 
 def _paths(spark: SparkSession, name: str, location: str | None) -> StreamPaths:
@@ -76,16 +79,25 @@ def versioned_stream(stream: DataFrame, paths: StreamPaths, name: str, transform
     _run(query)
 
 
-def latest_versions(spark: SparkSession, paths: StreamPaths, keys: list[str], schema=None) -> DataFrame:
-    """Each key's rows from the latest batch that updated it."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    versions = reader.parquet(paths.table)
-    latest = Window.partitionBy(*keys)
-    return versions.withColumn("_last", F.max(BATCH_COLUMN).over(latest)).where(
-        F.col(BATCH_COLUMN) == F.col("_last")
-    ).drop("_last", BATCH_COLUMN)
+def latest_versions(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Each key's rows from the latest batch that updated it; an empty table if nothing arrived yet.
+
+    The result is stored as a snapshot that names its last batch. The next call reads that
+    snapshot and the batches after it, so the cost doesn't grow with the number of batches.
+    """
+    batches, snapshots = numbered_folders(spark, paths.table, BATCH_COLUMN), numbered_folders(spark, paths.snapshots, SNAPSHOT)
+    last = max(snapshots, default=-1)
+    new = {n: path for n, path in batches.items() if n > last}
+    if not new:
+        return spark.read.schema(schema).parquet(snapshots[last]) if snapshots else spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    rows = spark.read.schema(stored).option("basePath", paths.table).parquet(*new.values())
+    if snapshots:
+        rows = rows.unionByName(spark.read.schema(stored).parquet(snapshots[last]))
+    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
+    snapshot = f"{paths.snapshots}/{SNAPSHOT}={max(new)}"
+    rows.withColumn("_last", newest).where(F.col(BATCH_COLUMN) == F.col("_last")).drop("_last").write.mode("overwrite").parquet(snapshot)
+    return spark.read.schema(schema).parquet(snapshot)
 
 
 def bucketed_by_name(entities: DataFrame, location: str) -> DataFrame:
@@ -144,8 +156,9 @@ def stream_dedupe_pages(spark: SparkSession, tables_dir: str, location: str | No
     """Validate and deduplicate arriving raw page rows, whatever their arrival order."""
     paths = _paths(spark, "stream_dedupe_pages", location)
     raw = read_table_stream(spark, tables_dir, "crawl_companies", max_files_per_trigger)
-    versioned_stream(_page_survivors(raw), paths, "dedupe_pages")
-    return _trimmed(latest_versions(spark, paths, ["url_normalized", "company_name_normalized"]))
+    survivors = _page_survivors(raw)
+    versioned_stream(survivors, paths, "dedupe_pages")
+    return _trimmed(latest_versions(spark, paths, ["url_normalized", "company_name_normalized"], survivors.schema))
 
 
 def stream_match_exact(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -164,8 +177,10 @@ def stream_match_exact(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
         )
 
     raw = read_table_stream(spark, tables_dir, "crawl_companies", max_files_per_trigger)
-    versioned_stream(_page_survivors(raw), paths, "match_exact", matched)
-    latest = latest_versions(spark, paths, ["url_normalized", "company_name_normalized"])
+    survivors = _page_survivors(raw)
+    versioned_stream(survivors, paths, "match_exact", matched)
+    schema = matched(spark.createDataFrame([], survivors.schema)).schema
+    latest = latest_versions(spark, paths, ["url_normalized", "company_name_normalized"], schema)
     return latest.select("abn", "url", "entity_name", "industry")
 
 
@@ -174,7 +189,8 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str, token: str = ".au
     """Running per-archive counts of records, metadata, bad records and page rows."""
     paths = _paths(spark, "stream_ingest_counts", location)
     records = read_table_stream(spark, tables_dir, "wat_records", max_files_per_trigger)
-    versioned_stream(archive_counts(records, token), paths, "ingest_counts")
-    return latest_versions(spark, paths, ["wat_path"]).select(
+    counts = archive_counts(records, token)
+    versioned_stream(counts, paths, "ingest_counts")
+    return latest_versions(spark, paths, ["wat_path"], counts.schema).select(
         "wat_path", "records", "metadata_records", "bad_records", "page_rows"
     )

@@ -14,7 +14,7 @@ from reglink.sources.tables import read_table
 from tests.conftest import canonical, tables_dir
 
 
-def test_wat_archives_round_trip(spark):
+def test_wat_archives_round_trip(spark, monkeypatch):
     table = read_table(spark, tables_dir("sf0.1"), "wat_records").dropDuplicates(["wat_path", "record_no"])
     root = tempfile.mkdtemp(prefix="run-")
     paths = []
@@ -28,9 +28,12 @@ def test_wat_archives_round_trip(spark):
         paths.append(target)
     got = files.read_wat_archives(spark, paths)
     assert canonical(got.collect()) == canonical(table.collect())
-    # Several archives packed into one task are numbered each from 0.
-    packed = spark.read.option("lineSep", files.WARC_VERSION_LINE).text(paths).rdd.getNumPartitions()
-    assert packed < len(paths)
+    assert got.rdd.getNumPartitions() == len(paths)
+    # Several archives read by one task are numbered each from 0, however small its batches are.
+    monkeypatch.setattr(files, "BATCH_BYTES", 5000)
+    monkeypatch.setattr(files, "CHUNK_BYTES", 700)
+    monkeypatch.setattr(files, "_one_task_each", lambda rows: rows.coalesce(1))
+    assert canonical(files.read_wat_archives(spark, paths).collect()) == canonical(table.collect())
 
 
 def test_manifest_and_catalog_text(spark, sf001):
@@ -63,6 +66,7 @@ def test_zip_members_round_trip(spark, sf001):
         paths.add(path)
     got = files.read_zip_members(spark, sorted(paths))
     assert canonical(got.collect()) == canonical(rows)
+    assert got.rdd.getNumPartitions() == len(rows) > len(paths)
 
 
 def test_jdbc_round_trip_in_process(spark, odd):
@@ -107,3 +111,22 @@ def test_streamed_zip_elements_parse_like_member_bodies(spark, odd):
         paths.add(path)
     streamed = register_xml.parse_elements(files.read_zip_abr_elements(spark, sorted(paths))).drop("has_abn")
     assert canonical(streamed.collect()) == canonical(register_xml.extract_entities(table).collect())
+
+
+def test_elements_are_cut_from_chunks_of_any_size(monkeypatch):
+    import io
+
+    body = "\ufeff<?xml version='1.0'?><Transfer><!-- <ABR>no</ABR> --><ABR a='1'>é &amp; x</ABR><ABR/><Batch><ABR>2<!-- </ABR> --></ABR ></Batch>\n<ABR>3</ABR></Transfer>"
+    for size in (1, 2, 7, 50, 10_000):
+        monkeypatch.setattr(files, "CHUNK_BYTES", size)
+        assert list(files._abr_elements_of(io.BytesIO(body.encode()))) == ["<ABR a='1'>é &amp; x</ABR>", "<ABR/>", "<ABR>2</ABR >", "<ABR>3</ABR>"]
+
+
+def test_a_broken_archive_keeps_its_whole_records(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-")
+    data = gzip.compress("".join(f"WARC/1.0\r\nrecord {i} {os.urandom(40).hex()}\r\n\r\n" for i in range(2000)).encode())
+    for name, content in (("cut.gz", data[: len(data) // 2]), ("whole.gz", data), ("none.gz", b""), ("text.gz", b"not compressed")):
+        with open(os.path.join(root, name), "wb") as out:
+            out.write(content)
+    got = {r[0].rsplit("/", 1)[-1]: r[1] for r in files.archive_records(files.listed_files(spark, [root], "*.gz")).groupBy("wat_path").count().collect()}
+    assert got["whole.gz"] == 2000 and 0 < got["cut.gz"] < 2000 and "none.gz" not in got

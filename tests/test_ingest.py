@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reglink.plans import ingest, inputs, models, reference_sql
+from reglink.plans import ingest, inputs, models, publishing, reference_sql
 from reglink.runtime import new_location
 from reglink.schemas import RAW_ENTITIES
-from reglink.sinks.tables import read_raw, write_load
+from reglink.sinks.tables import publish, read_raw, write_load
 from tests.conftest import canonical, duck
 
 
@@ -80,3 +80,29 @@ def test_page_load_equals_reference_sql(spark, sf001):
     want = duck(sf001).execute(reference_sql.composed("ingested_pages")).fetchall()
     assert len(want) > 500
     assert canonical(rows.collect()) == canonical(want)
+
+
+def test_loads_report_counts(spark, sf001):
+    pages, entities = ingest.ingest_page_load(spark, sf001), ingest.ingest_entity_load(spark, sf001)
+    assert pages.counts["page_rows"] == pages.rows.count() > 0
+    assert pages.counts["archives_listed"] >= pages.counts["archives_arrived"] > 0 and pages.counts["bad_records"] > 0
+    assert entities.counts["records"] == entities.rows.count() > 0 and entities.counts["members_parsed"] > 0
+
+
+def test_models_publish_themselves(spark, sf0001):
+    for name in ("stage_entities", "stage_pages", "match_exact", "match_fuzzy", "presence_fact"):
+        rows = getattr(publishing, name)(spark, sf0001)
+        assert canonical(spark.table(name).collect()) == canonical(rows.collect())
+
+
+def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark):
+    location = new_location(spark, "models")
+    publish(spark.range(3), "t_swapped", location)
+    fails = spark.range(5).select((F.col("id") + F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(0)).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish(fails, "t_swapped", location)
+    assert spark.table("t_swapped").count() == 3
+    publish(spark.range(2), "t_swapped", location)
+    assert spark.table("t_swapped").count() == 2
+    publish(spark.range(1).select(F.lit("x").alias("other")), "t_swapped", location)
+    assert spark.table("t_swapped").collect()[0].other == "x"

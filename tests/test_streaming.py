@@ -83,3 +83,24 @@ def test_ingest_counts_stream_equals_batch_counts(spark, sf001):
         lambda d, loc: streams.stream_ingest_counts(spark, d, location=loc))
     want = canonical(archive_counts(inputs.wat_records(spark, sf001)).collect())
     assert canonical(result.collect()) == want == canonical(again.collect())
+
+
+def test_empty_folders_give_typed_empty_tables(spark, odd):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("wat_records", "register_files", "crawl_companies"):
+        os.makedirs(f"{folder}/{name}.parquet")
+    for name in ("register_entities", "known_entity_types"):
+        read_table(spark, odd, name).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.stream_pages_append, streams.stream_entities_append, streams.stream_dedupe_pages, streams.stream_match_exact, streams.stream_ingest_counts):
+        assert job(spark, folder).collect() == []
+
+
+def test_reading_costs_no_more_after_many_batches(spark, sf001):
+    location = new_location(spark, "test_many")
+    folder = next(chunked_tables(spark, sf001, "crawl_companies", [[0]], "url"))
+    first = streams.stream_dedupe_pages(spark, folder, location=location)
+    for _ in range(4):
+        read_table(spark, sf001, "crawl_companies").limit(50).write.mode("append").parquet(f"{folder}/crawl_companies.parquet")
+        last = streams.stream_dedupe_pages(spark, folder, location=location)
+    folders = {os.path.dirname(f) for f in last.inputFiles()}
+    assert len(folders) == 1 and "snapshots" in folders.pop() and last.count() >= first.count()
