@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 BLOCK_BYTES = 8 << 20
@@ -18,7 +19,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int
     A row is never cut: one longer than that is a slice of its own.
     """
     for batch in batches:
-        lengths = batch.column(column).to_pandas().str.len().fillna(0).to_numpy()
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, size = 0, 0
         for i, n in enumerate(lengths):
             if i > start and size + n > block_bytes:
