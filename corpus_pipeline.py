@@ -20,11 +20,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
+    """Fill in missing languages and drop documents whose language cannot be told: those without any letter."""
     model = language_id.train(docs)
     if model is None:
         return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
-    return language_id.identify(docs.select(COLUMNS), model).where(F.col("lang_pred") != language_id.UNKNOWN).select(COLUMNS)
+    found = language_id.identify(docs.select(COLUMNS), model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Main text of web pages by composite text density.
 
-Elements that never hold the article (scripts, menus, forms, footers, sidebars, and
-those whose class or id names notices, adverts or comments) are left out. A class or id
-does not count where the element holds a marked article or, on pages without one, at
-least half of the text: it then names the layout of a wrapper. Every other
-element gets its characters per tag, adjusted for the share of link text. The element
-whose children's densities have the largest sum holds the text, and the whole article
-around it counts where one is marked. Elsewhere everything beside it belongs to the
-text as well, however short, except blocks that consist mostly of links.
+Elements that never hold the article (scripts, menus, forms, footers, sidebars, readers'
+comments, and those whose class or id names notices or adverts) are left out. Other than
+for comments, a class or id does not count where the element holds a marked article or,
+on pages without one, at least half of the text: it then names the layout of a wrapper.
+Every other element gets its characters per tag, adjusted for the share of link text.
+The element whose children's densities have the largest sum holds the text, and the
+whole article around it counts where one is marked. Elsewhere the least density on the
+way from it to the body is the threshold: blocks beside it belong to the text if they
+reach it, or if they are headlines or hold paragraphs, however short; bars of mere
+links or loose words don't.
 
 Blocks keep their page order; white space inside one becomes one space. Null and empty
-pages, and pages without text, give an empty string.
+pages, and pages without text, give an empty string. Broken markup is skipped up to its
+next ``>``, or to the end of the page if there is none.
 """
 
 from __future__ import annotations
@@ -33,23 +36,29 @@ SKIPPED = set("script style noscript template head title nav footer aside form b
 # A class, id or role that as a whole names something other than the article: "site-footer", but not "has-sidebar".
 _SIDE = (
     r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav[a-z]*|menu|"
-    r"breadcrumbs?|sidebar|footer|comments?|replies|disqus|related|share|sharing|social|complementary|contentinfo)")
-_PART = r"(?:site|page|post|posts|main|top|bottom|left|right|primary|secondary|area|section|container|wrapper|wrap|inner|box|block|bar|list|item|items|links?|buttons?|icons?|widget|form|thread|[0-9]+(?:x[0-9]+)?)"
+    r"breadcrumbs?|sidebar|footer|related|share|sharing|social|complementary|contentinfo)")
+_PART = r"(?:site|page|post|posts|main|top|bottom|left|right|primary|secondary|area|section|container|wrapper|wrap|inner|box|block|bar|list|item|items|links?|buttons?|icons?|widget|form|thread|slot|unit|space|zone|placement|label|[0-9]+(?:x[0-9]+)?)"
+_COMMENT = r"(?:comments?|repl(?:y|ies)|respond|disqus|user|reader)"
 SIDE_NAME = re.compile(rf"(?:{_PART}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PART}))*", re.I)
+COMMENT_NAME = re.compile(rf"(?=.*(?:comment|repl|respond|disqus))(?:{_PART}[_-]+)*{_COMMENT}(?:[_-]+(?:{_COMMENT}|{_PART}))*", re.I)
 ARTICLE = {"article", "main"}
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 # Start tags that end an open paragraph or an open item of the same list, table or definition.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = {"ul", "ol", "dl", "table", "body", "article", "main", "div", "section"}
+COMMENT_END = re.compile("--!?>")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "side", "inside", "holds_article", "text", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total")
+    __slots__ = ("tag", "parent", "skipped", "side", "comment", "inside", "holds_article", "prose", "text", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, first: int):
         self.tag, self.parent, self.skipped, self.first, self.last = tag, parent, skipped, first, first
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
         self.side = self.holds_article = False
+        self.comment = parent is not None and parent.comment
+        self.prose = tag in PROSE
         self.inside = parent is not None and (parent.inside or parent.tag in ARTICLE)
         self.text = 0
 
@@ -60,6 +69,7 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.pieces: list[str | None] = []
+        self.comments_end = True
         self.root = Element("body", None, False, 0)
         self.elements, self.open = [self.root], [self.root]
 
@@ -86,8 +96,9 @@ class PageParser(HTMLParser):
         parent = self.open[-1]
         element = Element(tag, parent, parent.skipped or tag in SKIPPED or any(k == "hidden" for k, _ in attrs), len(self.pieces))
         element.skipped |= tag == "header" and not element.inside
-        if tag not in ARTICLE:
-            element.side = any(SIDE_NAME.fullmatch(name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.split())
+        names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
+        element.comment |= any(map(COMMENT_NAME.fullmatch, names))
+        element.side = tag not in ARTICLE and any(map(SIDE_NAME.fullmatch, names))
         self.open.append(element)
         self.elements.append(self.open[-1])
 
@@ -102,6 +113,26 @@ class PageParser(HTMLParser):
             if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
+    def _skip(self, start: int) -> int:
+        """Where the markup that begins at ``start`` ends; the whole page has been fed."""
+        return self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = COMMENT_END.search(self.rawdata, i + 2) if self.comments_end else None
+        self.comments_end = end is not None
+        return end.end() if end else self._skip(i)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.parse_comment(i) if self.rawdata.startswith("<!--", i) else self._skip(i)
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i) if self.rawdata.find(">", i) >= 0 else -1
+        return end if end >= 0 else self._skip(i)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 else self._skip(i)
+
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
         if not element.skipped:
@@ -118,13 +149,13 @@ class PageParser(HTMLParser):
         for e in reversed(self.elements[1:]):
             if e.text:
                 e.parent.text += e.text
-                article = e.tag in ARTICLE and not e.inside
+                article = e.tag in ARTICLE and not e.inside and not e.comment
                 e.parent.holds_article |= article or e.holds_article
                 marked |= article
         for e in self.elements[1:]:
             if e.parent.skipped:
                 e.skipped = True
-            elif e.side and not e.skipped and not e.holds_article and (marked or 2 * e.text < self.root.text):
+            elif not e.skipped and (e.comment or e.side and not e.holds_article and (marked or 2 * e.text < self.root.text)):
                 e.skipped = True
                 self.blank(e)
 
@@ -137,6 +168,7 @@ class PageParser(HTMLParser):
                 # A headline often links to its own page.
                 e.link_chars = e.link_tags = 0
             if not e.skipped:
+                e.parent.prose |= e.prose
                 e.parent.chars += e.chars
                 e.parent.tags += e.tags + 1
                 e.parent.link_chars += e.link_chars
@@ -184,8 +216,9 @@ def main_text(html: str | None) -> str:
     if not marked and best.total:
         above = set(path[1:])
         beside = [e for e in page.elements if not e.skipped and e.parent in above and e not in above and e is not best and e.tag not in INLINE]
+        threshold = min(e.density for e in path)
         for e in beside:
-            if 2 * e.link_chars > e.chars:
+            if 2 * e.link_chars > e.chars or not e.prose and e.density < threshold:
                 page.blank(e)
     whole = marked or page.root
     blocks, current = [], []

@@ -28,12 +28,15 @@ from reglink.llm.batches import text_blocks
 from reglink.runtime import spread
 
 KINDS = ("email", "ip", "card", "phone")
+# Runs are taken whole and begun at their start only, so that long ones need linear time.
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "email": re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+REST_OF_RUN = re.compile(EMAIL)
 LOOSE = {
     "email": re.compile(r"[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8}"),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?: ?[.,] ?[0-9]{1,3}){3}(?![0-9])"),
@@ -66,10 +69,22 @@ def valid(kind: str, match: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def strict_matches(kind: str, text: str) -> Iterator[re.Match]:
+    """Leftmost matches of a kind's strict pattern, none overlapping."""
+    if kind != "email":
+        yield from STRICT[kind].finditer(text)
+        return
+    found = STRICT[kind].search(text)
+    while found:
+        yield found
+        # The rest of a run that a match ended in may be the start of the next address.
+        found = REST_OF_RUN.match(text, found.end()) or STRICT[kind].search(text, found.end())
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of every strict match that passes its check."""
     kinds = [k for k in range(4) if (k != 0 or "@" in text) and (k != 3 or "+" in text)]
-    return [(k, m.start(), m.end()) for k in kinds for m in STRICT[KINDS[k]].finditer(text) if valid(KINDS[k], m[0])]
+    return [(k, m.start(), m.end()) for k in kinds for m in strict_matches(KINDS[k], text) if valid(KINDS[k], m[0])]
 
 
 def proposals(text: str) -> list[tuple[int, int, int]]:
