@@ -28,6 +28,7 @@ BUCKETS = 1 << 16
 # At most this many labelled texts per language are used for fitting, chosen by a hash of the text.
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
+PART_CHARS = 1 << 18
 LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -35,12 +36,15 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and counts of the text's character n-grams."""
     clean = f" {NOT_LETTERS.sub(' ', text.lower()).strip()} "
-    codes = np.frombuffer(clean.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    codes = np.frombuffer(clean.encode("utf-32-le", "replace"), np.uint32)
     counts = np.zeros(BUCKETS, np.int64)
-    gram = np.zeros(len(codes), np.uint64)
-    for n in range(3):
-        gram = gram[: len(codes) - n] * np.uint64(1 << 21) + codes[n:]
-        counts += np.bincount((mixed(gram + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    # In parts that overlap by two characters, so that a very long text needs little memory.
+    for start in range(0, len(codes), PART_CHARS):
+        part = codes[start : start + PART_CHARS + 2].astype(np.uint64)
+        gram = np.zeros(len(part), np.uint64)
+        for n in range(3):
+            gram = gram[: len(part) - n] * np.uint64(1 << 21) + part[n:]
+            counts += np.bincount((mixed(gram[:PART_CHARS] + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
     at = np.flatnonzero(counts)
     return at, counts[at]
 
