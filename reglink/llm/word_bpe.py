@@ -33,9 +33,9 @@ from reglink.runtime import spread
 # Stands for the end-of-word mark inside the automaton, as a single character.
 WORD_END = "\ue000"
 SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
-BLOCK_BYTES, PAIRS_HELD = 4 << 20, 1 << 20
+BLOCK_BYTES, CHARS_TOGETHER, PAIRS_HELD = 2 << 20, 1 << 17, 1 << 20
 # Encoded chunks kept for later blocks of texts; long ones seldom come again.
-CHUNKS_HELD, LONG_CHUNK = 1 << 19, 64
+CHUNKS_HELD, LONG_CHUNK = 1 << 18, 64
 NEVER = 1 << 60
 
 
@@ -164,9 +164,10 @@ class WordBpe:
         if len(self.places) > CHUNKS_HELD or len(self.held) > 8 * CHUNKS_HELD:
             self._forget()
         new = [c for c in chunks if c not in self.places]
-        if new:
-            ids, sizes = self._encode_chunks(new)
-            self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        total = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        for part in np.split(np.array(new, object), np.flatnonzero(np.diff(total // CHARS_TOGETHER)) + 1) if new else []:
+            ids, sizes = self._encode_chunks(part.tolist())
+            self.places.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part))))
             self.starts = np.concatenate([self.starts, len(self.held) + np.cumsum(sizes) - sizes])
             self.held, self.sizes = np.concatenate([self.held, ids]), np.concatenate([self.sizes, sizes])
         place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
@@ -200,7 +201,9 @@ class WordBpe:
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, one range after the other."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    numbers = np.repeat((starts - (np.cumsum(sizes) - sizes)).astype(np.int32), sizes)
+    numbers += np.arange(len(numbers), dtype=np.int32)
+    return numbers
 
 
 def joined(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
