@@ -107,7 +107,3 @@ def failed_rules(rule_to_flag: dict[str, str]) -> Column:
     names = [F.when(~F.coalesce(F.col(flag), F.lit(False)), F.lit(rule))
              for rule, flag in rule_to_flag.items()]
     return F.filter(F.array(*names), lambda x: x.isNotNull())
-
-
-def entity_type_key(c="entity_type") -> Column:
-    return norm(c)

@@ -24,11 +24,6 @@ def strip_unicode(c) -> Column:
     return F.regexp_replace(col_(c), rf"^{UNICODE_WHITESPACE}+|{UNICODE_WHITESPACE}+\z", "")
 
 
-def trim_spaces(c) -> Column:
-    """Remove U+0020 spaces only from both ends; tabs and no-break spaces stay."""
-    return F.trim(col_(c))
-
-
 def norm(c) -> Column:
     """Matching key of a name or URL: Unicode lower case of the space-trimmed text."""
     return F.lower(F.trim(col_(c)))
@@ -42,11 +37,6 @@ def url_host(c) -> Column:
     return F.regexp_extract(col_(c), r"(?s)^.*?://([^/]*)", 1)
 
 
-def host_without_port(c) -> Column:
-    """``url_host`` with any ``:port`` suffix removed."""
-    return F.regexp_replace(url_host(c), r":[^:]*\z", "")
-
-
 def parse_register_date(c) -> Column:
     """A register date written as ``yyyyMMdd`` or ``yyyy-MM-dd``; NULL otherwise.
 
