@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reglink.llm import decontamination, language_id, near_dedup, personal_data, word_bpe
-from reglink.runtime import checkpointed
+from reglink.runtime import checkpointed, small_side
 from reglink.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -46,7 +46,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents of which a twentieth or more are passages of the benchmark."""
     rows = with_row_keys(docs)
     found = decontamination.contamination(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(COLUMNS)
+    hit = checkpointed(found.where("contaminated").select(F.col("doc_id").alias("row")))
+    return rows.join(small_side(hit), "row", "left_anti").select(COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
