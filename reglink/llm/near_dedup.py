@@ -11,7 +11,8 @@ full texts, so every link is exact.
 Buckets are never expanded into all pairs: first every member meets its bucket's centre,
 the text that shares the most buckets with others and so lies nearest to the source of
 a group of copies. Only members that still lie in different components are then paired,
-unless shingles that occur in one text alone already rule a link out.
+unless shingles that occur in one text alone or a longer signature, made for these texts
+only, already rule a link out.
 
 Null, empty and white-space texts have no shingles and link with nothing. Rows that
 share a doc_id keep one row each; a null doc_id never names a component of others.
@@ -33,6 +34,8 @@ from reglink.runtime import checkpointed, spread
 
 SHINGLE_WORDS = 5
 MINIMA, BAND_ROWS = 128, 4
+# Minima of the longer signatures that tell apart the texts of a group which its centre did not join.
+FINE_MINIMA = 1024
 # Agreeing bit pairs of 128 below which a pair at the threshold is over five standard deviations off.
 SLACK_DEVIATIONS = 5.0
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -54,10 +57,29 @@ def _shingles(documents: list[list[bytes]]) -> list[np.ndarray]:
     return sets
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_family(minima: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and offsets of that many hash functions."""
     random = np.random.default_rng(7)
-    factor = random.integers(1, 2**63, (MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-    offset = random.integers(0, 2**63, (MINIMA, 1), np.uint64)
+    factor = random.integers(1, 2**63, (minima, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    return factor, random.integers(0, 2**63, (minima, 1), np.uint64)
+
+
+def _minima(hashes: np.ndarray, factor: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """The least value of a set under each hash function."""
+    least = np.full(len(factor), 2**32 - 1, np.uint64)
+    for i in range(0, len(hashes), 2048):
+        values = (hashes[None, i : i + 2048] * factor + offset) >> np.uint64(32)
+        np.minimum(least, values.min(axis=1), out=least)
+    return least
+
+
+def _low_bits(least: np.ndarray) -> np.ndarray:
+    """The two low bits of every minimum: all first bits packed, then all second ones."""
+    return np.packbits([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=1).reshape(-1).view(np.int64)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factor, offset = _hash_family(MINIMA)
     for block in text_blocks(batches, "text"):
         sizes, keys, bits, bands = [], [], [], []
         for hashes in _shingles([(t or b"").lower().split() for t in block.column("text").to_pylist()]):
@@ -65,16 +87,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(hashes):
                 keys.append(None), bits.append(None), bands.append(None)
                 continue
-            least = np.full(MINIMA, 2**32 - 1, np.uint64)
-            for i in range(0, len(hashes), 2048):
-                values = (hashes[None, i : i + 2048] * factor + offset) >> np.uint64(32)
-                np.minimum(least, values.min(axis=1), out=least)
+            least = _minima(hashes, factor, offset)
             rolled = np.arange(MINIMA // BAND_ROWS, dtype=np.uint64)
             for column in least.reshape(-1, BAND_ROWS).T:
                 rolled = mixed(rolled * BASE + column)
-            planes = np.packbits([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=1)
             keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
-            bits.append(planes.reshape(-1).view(np.int64))
+            bits.append(_low_bits(least))
             bands.append(rolled.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), block.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -84,21 +102,25 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    family = _hash_family(FINE_MINIMA)
     for block in text_blocks(batches, "text"):
-        sets = [s.view(np.int64) for s in _shingles([t.lower().split() for t in block.column("text").to_pylist()])]
-        yield pa.RecordBatch.from_arrays([block.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        sets = _shingles([t.lower().split() for t in block.column("text").to_pylist()])
+        lists = [[s.view(np.int64) for s in sets], [_low_bits(_minima(s, *family)) for s in sets]]
+        yield pa.RecordBatch.from_arrays(
+            [block.column("node"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["node", "shingles", "fine_bits"])
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many of the 128 retained bit pairs are equal."""
-    differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 2].bitwiseXOR(b[i + 2]))) for i in range(2)]
-    return F.lit(MINIMA) - differ[0] - differ[1]
+def _agreeing(a: Column, b: Column, minima: int = MINIMA) -> Column:
+    """How many of the retained bit pairs are equal."""
+    plane = minima // 64
+    differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + plane].bitwiseXOR(b[i + plane]))) for i in range(plane)]
+    return F.lit(minima) - sum(differ[1:], differ[0])
 
 
-def least_agreement(threshold: float) -> int:
+def least_agreement(threshold: float, minima: int = MINIMA) -> int:
     """Agreeing bit pairs that a pair of this similarity reaches almost surely."""
     agree = threshold + (1 - threshold) / 4
-    return int(MINIMA * agree - SLACK_DEVIATIONS * (MINIMA * agree * (1 - agree)) ** 0.5)
+    return int(minima * agree - SLACK_DEVIATIONS * (minima * agree * (1 - agree)) ** 0.5)
 
 
 def _confirm(percent: int):
@@ -159,16 +181,19 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
     rest = checkpointed(placed.join(mixed_buckets.select("band", "key"), ["band", "key"]))
     full = texts_of(rest.select("node"))
     # Shingles that no other of these texts holds are in no intersection, which bounds the similarity from above.
-    held = full.mapInArrow(_shingle_lists, "node binary, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    listed = checkpointed(full.mapInArrow(_shingle_lists, "node binary, shingles array<long>, fine_bits array<long>"))
+    held = listed.select("node", F.explode("shingles").alias("shingle"))
     lone = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
     rest = rest.join(lone, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("lone", F.lit(0))).drop("lone")
-    rest = checkpointed(rest.where(F.col("shared") * 100 >= F.col("n_shingles") * threshold_percent).join(nodes.select("node", "bands"), "node"))
+    rest = checkpointed(rest.where(F.col("shared") * 100 >= F.col("n_shingles") * threshold_percent)
+                        .join(nodes.select("node", "bands"), "node").join(listed.select("node", "fine_bits"), "node"))
     a, b = rest.alias("a"), rest.alias("b")
     common = F.least("a.shared", "b.shared")
     possible = common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * threshold_percent
+    alike = _agreeing(F.col("a.fine_bits"), F.col("b.fine_bits"), FINE_MINIMA) >= least_agreement(threshold_percent / 100, FINE_MINIMA)
     met_before = F.arrays_overlap(F.slice("a.bands", 1, F.col("a.band")), F.slice("b.bands", 1, F.col("a.band")))
     across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                    & possible & similar("a.", "b.") & ~met_before)
+                    & possible & similar("a.", "b.") & alike & ~met_before)
     pairs = across.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
     pairs = checkpointed(pairs.join(to_centre, ["src", "dst"], "left_anti"))
     stars = component_stars(links.unionByName(confirmed(pairs, full)))
