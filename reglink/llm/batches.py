@@ -28,6 +28,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int
             size += n
         if start < batch.num_rows:
             yield batch.slice(start)
+        # Workers live on after a task; what Arrow holds in reserve would add up with the executor's own memory.
+        pa.default_memory_pool().release_unused()
 
 
 def hashed_words(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
