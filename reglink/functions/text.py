@@ -5,6 +5,10 @@ All are built-in Spark expressions, so they run inside whole-stage code generati
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +60,16 @@ def crawl_id_of_path(c) -> Column:
 def timestamp_literal(value: str) -> Column:
     """A wall-clock timestamp without time zone, independent of the session zone."""
     return F.lit(value).cast("timestamp_ntz")
+
+
+@lru_cache(1)
+def accented_letters() -> tuple[str, str]:
+    """Every character that Unicode decomposes into an ASCII letter or digit and marks, and those letters."""
+    pairs = [(chr(i), unicodedata.normalize("NFD", chr(i))[0]) for i in range(128, sys.maxunicode + 1) if unicodedata.decomposition(chr(i))[:1] not in ("", "<")]
+    kept = [(c, base.lower()) for c, base in pairs if base.isascii() and base.isalnum()]
+    return "".join(c for c, _ in kept), "".join(base for _, base in kept)
+
+
+def squeezed(c) -> Column:
+    """The ASCII letters and digits of a text in lower case, accents taken off: what a domain can spell."""
+    return F.regexp_replace(F.translate(F.lower(col_(c)), *accented_letters()), "[^a-z0-9]", "")

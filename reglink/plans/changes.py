@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reglink.functions.rules import DEFAULT_AS_OF
 from reglink.functions.text import crawl_id_of_path, norm, parse_register_date
+from reglink.operators.dedupe import least_row_per_key
 from reglink.operators.staging import valid_entities, valid_pages
 from reglink.plans import inputs, models
 from reglink.plans.ingest import entity_load_rows
+from reglink.schemas import ENTITY_TEXT_COLUMNS
 from reglink.sources import warc
 
 DELTA_FIELDS = ["entity_name", "entity_type", "entity_status", "entity_postcode", "entity_state", "entity_start_date"]
@@ -42,13 +44,16 @@ def presence_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     return presence_differences(titles.join(names, "name").select("crawl_id", "abn"), crawls)
 
 
+def compared(field: str) -> Column:
+    """A register detail as it is compared: dates as dates, texts without case or padding, NULL as empty."""
+    text = parse_register_date(F.trim(field)).cast("string") if field == "entity_start_date" else norm(field)
+    return F.coalesce(text, F.lit(""))
+
+
 def _field_values(rows: DataFrame, delivered: bool) -> DataFrame:
     """Long form: one row for each record and field, values as they are compared."""
-    def value(field: str) -> Column:
-        text = parse_register_date(F.trim(field)).cast("string") if field == "entity_start_date" else norm(field)
-        return F.struct(F.lit(field).alias("field"), F.coalesce(text, F.lit("")).alias("value"))
-
-    return rows.select("abn", F.explode(F.array(*map(value, DELTA_FIELDS))).alias("f"), F.lit(delivered).alias("delivered"))
+    values = F.array(*(F.struct(F.lit(f).alias("field"), compared(f).alias("value")) for f in DELTA_FIELDS))
+    return rows.select("abn", F.explode(values).alias("f"), F.lit(delivered).alias("delivered"))
 
 
 def register_differences(delivery: DataFrame, record: DataFrame) -> DataFrame:
@@ -71,3 +76,23 @@ def register_delta(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     """Businesses in a new register delivery that are new or arrive with new details."""
     delivery = entity_load_rows(inputs.register_files(spark, tables_dir))
     return register_differences(valid_entities(delivery, as_of), valid_entities(inputs.raw_entities(spark, tables_dir), as_of))
+
+
+def versions(rows: DataFrame) -> DataFrame:
+    """The versions of each business in ``rows``, valid register rows with the time of their load.
+
+    Rows are first reduced to one for each business and load, so a window holds no more
+    rows than there were loads. Rows without a load time form one load before all others.
+    """
+    states = least_row_per_key(rows, {"_abn": F.col("abn"), "valid_from": F.col("ingested_at")}, ENTITY_TEXT_COLUMNS)
+    in_order = Window.partitionBy("_abn").orderBy(F.col("valid_from").asc_nulls_first())
+    state = F.struct(*(compared(f).alias(f) for f in DELTA_FIELDS))
+    changed = states.withColumn("state", state).withColumn("before", F.lag("state").over(in_order)).where("before IS NULL OR state != before")
+    return changed.select(
+        "abn", F.row_number().over(in_order).cast("long").alias("version"), *DELTA_FIELDS, "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def register_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of each business's register details, with the loads between which it held."""
+    return versions(valid_entities(inputs.raw_entities(spark, tables_dir), as_of))
