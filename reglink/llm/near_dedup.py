@@ -36,7 +36,8 @@ SHINGLE_WORDS = 5
 MINIMA, BAND_ROWS = 128, 4
 # Minima of the longer signatures that tell apart the texts of a group which its centre did not join.
 FINE_MINIMA = 1024
-# Agreeing bit pairs of 128 below which a pair at the threshold is over five standard deviations off.
+HASHED_TOGETHER = 1 << 18
+# Agreeing bit pairs below which a pair at the threshold is over five standard deviations off.
 SLACK_DEVIATIONS = 5.0
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,8 +68,9 @@ def _hash_family(minima: int) -> tuple[np.ndarray, np.ndarray]:
 def _minima(hashes: np.ndarray, factor: np.ndarray, offset: np.ndarray) -> np.ndarray:
     """The least value of a set under each hash function."""
     least = np.full(len(factor), 2**32 - 1, np.uint64)
-    for i in range(0, len(hashes), 2048):
-        values = (hashes[None, i : i + 2048] * factor + offset) >> np.uint64(32)
+    step = HASHED_TOGETHER // len(factor)
+    for i in range(0, len(hashes), step):
+        values = (hashes[None, i : i + step] * factor + offset) >> np.uint64(32)
         np.minimum(least, values.min(axis=1), out=least)
     return least
 
