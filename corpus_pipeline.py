@@ -17,20 +17,29 @@ from reglink.runtime import checkpointed, small_side
 from reglink.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Rows sent to Python at once; an executor holds several such batches for each of its cores.
+BATCH_ROWS = 2000
+
+
+def documents_of(docs: DataFrame) -> DataFrame:
+    """The columns of the documents; sets the session to send their texts to Python in small batches."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs.select(COLUMNS)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Fill in missing languages and drop documents whose language cannot be told: those without any letter."""
+    docs = documents_of(docs)
     model = language_id.train(docs)
     if model is None:
-        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs.select(COLUMNS), model).where(F.col("lang_pred") != language_id.UNKNOWN)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """The documents with a ``row`` of their own, since a doc_id may be null or repeated."""
-    return checkpointed(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()))
+    return checkpointed(documents_of(docs).withColumn("row", F.monotonically_increasing_id()))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,13 +61,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by marks."""
-    redacted = personal_data.redact(docs.select(COLUMNS), personal_data.train(docs))
+    docs = documents_of(docs)
+    redacted = personal_data.redact(docs, personal_data.train(docs))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    return word_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return word_bpe.encode_documents(documents_of(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
