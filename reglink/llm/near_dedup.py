@@ -10,9 +10,10 @@ full texts, so every link is exact.
 
 Buckets are never expanded into all pairs: first every member meets its bucket's centre,
 the text that shares the most buckets with others and so lies nearest to the source of
-a group of copies. Only members that still lie in different components are then paired,
-unless shingles that occur in one text alone or a longer signature, made for these texts
-only, already rule a link out.
+a group of copies. Members that still lie in different components then meet only over a
+shingle that is rare for both: with each text's shingles ordered by rarity, the rarest
+common one of a linked pair lies so far to the front that enough others can follow it.
+Texts that differ from their group in shingles of their own thus meet nobody.
 
 Null, empty and white-space texts have no shingles and link with nothing. Rows that
 share a doc_id keep one row each; a null doc_id never names a component of others.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reglink.llm.batches import hashed_words, mixed, text_blocks
@@ -34,8 +35,6 @@ from reglink.runtime import checkpointed, spread
 
 SHINGLE_WORDS = 5
 MINIMA, BAND_ROWS = 128, 4
-# Minima of the longer signatures that tell apart the texts of a group which its centre did not join.
-FINE_MINIMA = 1024
 HASHED_TOGETHER = 1 << 18
 # Agreeing bit pairs below which a pair at the threshold is over five standard deviations off.
 SLACK_DEVIATIONS = 5.0
@@ -58,11 +57,11 @@ def _shingles(documents: list[list[bytes]]) -> list[np.ndarray]:
     return sets
 
 
-def _hash_family(minima: int) -> tuple[np.ndarray, np.ndarray]:
-    """Odd factors and offsets of that many hash functions."""
+def _hash_family() -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and offsets of the hash functions."""
     random = np.random.default_rng(7)
-    factor = random.integers(1, 2**63, (minima, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-    return factor, random.integers(0, 2**63, (minima, 1), np.uint64)
+    factor = random.integers(1, 2**63, (MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    return factor, random.integers(0, 2**63, (MINIMA, 1), np.uint64)
 
 
 def _minima(hashes: np.ndarray, factor: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -81,7 +80,7 @@ def _low_bits(least: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factor, offset = _hash_family(MINIMA)
+    factor, offset = _hash_family()
     for block in text_blocks(batches, "text"):
         sizes, keys, bits, bands = [], [], [], []
         for hashes in _shingles([(t or b"").lower().split() for t in block.column("text").to_pylist()]):
@@ -104,25 +103,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    family = _hash_family(FINE_MINIMA)
     for block in text_blocks(batches, "text"):
         sets = _shingles([t.lower().split() for t in block.column("text").to_pylist()])
-        lists = [[s.view(np.int64) for s in sets], [_low_bits(_minima(s, *family)) for s in sets]]
-        yield pa.RecordBatch.from_arrays(
-            [block.column("node"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["node", "shingles", "fine_bits"])
+        yield pa.RecordBatch.from_arrays([block.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _agreeing(a: Column, b: Column, minima: int = MINIMA) -> Column:
+def _agreeing(a: Column, b: Column) -> Column:
     """How many of the retained bit pairs are equal."""
-    plane = minima // 64
+    plane = MINIMA // 64
     differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + plane].bitwiseXOR(b[i + plane]))) for i in range(plane)]
-    return F.lit(minima) - sum(differ[1:], differ[0])
+    return F.lit(MINIMA) - sum(differ[1:], differ[0])
 
 
-def least_agreement(threshold: float, minima: int = MINIMA) -> int:
+def least_agreement(threshold: float) -> int:
     """Agreeing bit pairs that a pair of this similarity reaches almost surely."""
     agree = threshold + (1 - threshold) / 4
-    return int(minima * agree - SLACK_DEVIATIONS * (minima * agree * (1 - agree)) ** 0.5)
+    return int(MINIMA * agree - SLACK_DEVIATIONS * (MINIMA * agree * (1 - agree)) ** 0.5)
 
 
 def _confirm(percent: int):
@@ -140,6 +136,19 @@ def _confirm(percent: int):
     return run
 
 
+def _rare_shingles(held: DataFrame, percent: int) -> DataFrame:
+    """``row, shingle, following``: those of ``held(row, n_shingles, shingle)`` that can be the rarest one common to a linked pair.
+
+    ``following`` counts the text's shingles from this one on, rarest first. A text links
+    only with texts that hold ``percent`` of its shingles, so fewer than that cannot follow.
+    Each shingle occurs once per text, so none holds a large share of the rows.
+    """
+    counted = held.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    rank = F.row_number().over(Window.partitionBy("row").orderBy("n", "shingle"))
+    ranked = counted.withColumn("following", F.col("n_shingles") - rank + 1)
+    return ranked.where((F.col("n") > 1) & (F.col("following") * 100 >= F.col("n_shingles") * percent)).select("row", "shingle", "following")
+
+
 def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.
 
@@ -180,23 +189,17 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
     placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")).select(
         "band", "key", "node", "bits", "n_shingles", "component")
     mixed_buckets = placed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    rest = checkpointed(placed.join(mixed_buckets.select("band", "key"), ["band", "key"]))
+    rest = checkpointed(placed.join(mixed_buckets.select("band", "key"), ["band", "key"]).select("node", "component", "bits", "n_shingles")
+                        .dropDuplicates(["node"]).withColumn("row", F.monotonically_increasing_id()))
     full = texts_of(rest.select("node"))
-    # Shingles that no other of these texts holds are in no intersection, which bounds the similarity from above.
-    listed = checkpointed(full.mapInArrow(_shingle_lists, "node binary, shingles array<long>, fine_bits array<long>"))
-    held = listed.select("node", F.explode("shingles").alias("shingle"))
-    lone = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
-    rest = rest.join(lone, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("lone", F.lit(0))).drop("lone")
-    rest = checkpointed(rest.where(F.col("shared") * 100 >= F.col("n_shingles") * threshold_percent)
-                        .join(nodes.select("node", "bands"), "node").join(listed.select("node", "fine_bits"), "node"))
-    a, b = rest.alias("a"), rest.alias("b")
-    common = F.least("a.shared", "b.shared")
-    possible = common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * threshold_percent
-    alike = _agreeing(F.col("a.fine_bits"), F.col("b.fine_bits"), FINE_MINIMA) >= least_agreement(threshold_percent / 100, FINE_MINIMA)
-    met_before = F.arrays_overlap(F.slice("a.bands", 1, F.col("a.band")), F.slice("b.bands", 1, F.col("a.band")))
-    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                    & possible & similar("a.", "b.") & alike & ~met_before)
-    pairs = across.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
+    listed = full.mapInArrow(_shingle_lists, "node binary, shingles array<long>").join(rest.select("node", "row", "n_shingles"), "node")
+    rare = checkpointed(_rare_shingles(listed.select("row", "n_shingles", F.explode("shingles").alias("shingle")), threshold_percent))
+    placed_rare = rare.join(rest, "row")
+    a, b = placed_rare.alias("a"), placed_rare.alias("b")
+    # At most the shingles from the common one on can be common too, if it is the rarest of them.
+    enough = F.least("a.following", "b.following") * (100 + threshold_percent) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * threshold_percent
+    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & enough & similar("a.", "b."))
+    pairs = across.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
     pairs = checkpointed(pairs.join(to_centre, ["src", "dst"], "left_anti"))
     stars = component_stars(links.unionByName(confirmed(pairs, full)))
     placed = checkpointed(nodes.select("node", "least_id").join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -45,5 +45,23 @@ def test_components_equal_brute_force(spark):
     assert got == expected(rows)
 
 
+def test_large_group_just_under_the_threshold(spark):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(300):  # variants of one text, most of them too far from it and from each other to be linked
+        text = list(base)
+        for _ in range(rng.choice([3, 5, 6, 7])):
+            text[rng.randrange(len(text))] = f"v{rng.randrange(40)}"
+        texts += [" ".join(text[rng.randrange(12) :])]
+    for text in texts[:40]:  # neighbours of variants, which the group's centre may not reach
+        words = text.split()
+        words[rng.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    got = {tuple(r)[:4] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
