@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reglink.runtime import checkpointed
+from reglink.runtime import checkpointed, shuffled
 
 
 def _link_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """One star step over ``edges(u, v)``: neighbours of u now point at u's least neighbour."""
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    joined = edges.join(least, "u")
+    joined = edges.join(shuffled(least), "u")
     if larger_only:
         return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     moved = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     e = edges.select(F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"))
     nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).where("node IS NOT NULL").distinct()
-    return nodes.join(component_stars(e), "node", "left").select(
+    return nodes.join(shuffled(component_stars(e)), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
 
@@ -61,4 +61,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def with_component_size(components: DataFrame) -> DataFrame:
     """Add ``size``: the number of nodes in each node's component."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component")
+    return components.join(shuffled(sizes), "component")

@@ -17,6 +17,7 @@ from reglink.functions.text import norm
 from reglink.operators.components import connected_components, with_component_size
 from reglink.operators.similarity import name_pairs_within
 from reglink.plans.models import staged_entity_rows, staged_page_rows
+from reglink.runtime import checkpointed, shuffled
 
 # Node ids sort entities before pages before name nodes, so a component's least id is
 # its least ABN.
@@ -39,15 +40,15 @@ def match_components(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
         F.concat("url_normalized", F.lit("\t"), "company_name_normalized").alias("_page"),
         F.col("company_name_normalized").alias("_title"),
     )
-    pairs = name_pairs_within(
+    pairs = checkpointed(name_pairs_within(
         entities.select(F.col("_name").alias("name")), pages.select(F.col("_title").alias("name")), max_distance
-    )
+    ))
     linked_names = pairs.select(F.col("left_name").alias("_name")).distinct()
     linked_titles = pairs.select(F.col("right_name").alias("_title")).distinct()
-    entity_edges = entities.join(linked_names, "_name").select(
+    entity_edges = entities.join(shuffled(linked_names), "_name").select(
         F.concat(F.lit(ENTITY_TAG), "abn").alias("src"), F.concat(F.lit(NAME_TAG + "e"), "_name").alias("dst")
     )
-    page_edges = pages.join(linked_titles, "_title").select(
+    page_edges = pages.join(shuffled(linked_titles), "_title").select(
         F.concat(F.lit(PAGE_TAG), "_page").alias("src"), F.concat(F.lit(NAME_TAG + "p"), "_title").alias("dst")
     )
     name_edges = pairs.select(
@@ -73,13 +74,13 @@ def entity_clusters(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     """
     entities = staged_entity_rows(spark, tables_dir, as_of).select("abn", F.lower("entity_name").alias("_name"))
     names = entities.select(F.col("_name").alias("name"))
-    pairs = name_pairs_within(names, names, max_distance).where(F.col("left_name") != F.col("right_name"))
+    pairs = checkpointed(name_pairs_within(names, names, max_distance).where(F.col("left_name") != F.col("right_name")))
     holders = entities.groupBy("_name").agg(F.count_distinct("abn").alias("_abns"))
     # A name node joins the graph when two ABNs hold it or when it is near another name.
     shared = holders.where(F.col("_abns") >= 2).select("_name")
     near = pairs.select(F.col("left_name").alias("_name"))
     linked = shared.unionByName(near).distinct()
-    abn_edges = entities.join(linked, "_name").select(
+    abn_edges = entities.join(shuffled(linked), "_name").select(
         F.col("abn").alias("src"), F.concat(F.lit(NAME_TAG), "_name").alias("dst")
     )
     name_edges = pairs.select(
