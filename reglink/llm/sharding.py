@@ -3,8 +3,9 @@
 Documents are ordered by doc_id (rows with the same id by their stored position).
 Splitters are found without sorting: every partition sums the bytes below a set of
 candidate boundaries, and the candidates close in on each target until it is met or no
-key lies between them. Only then are the rows exchanged, once, into pieces of bounded
-size; the pieces' totals place each row in its shard.
+key lies between them. Only then are the documents exchanged, once, into pieces of bounded
+size; the pieces' totals place each document in its shard. Every shard is stored as a
+folder of its own, which holds its documents whole.
 
 A null text has no bytes; each row counts one byte more than its text. A null doc_id
 sorts as the least id. An id that holds many rows is split by position like any other.
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reglink.runtime import checkpointed, spread
+from reglink.runtime import checkpointed, new_location, spread
 
 PIECE_BYTES = 32 << 20
 PROBES = 64
@@ -64,19 +65,29 @@ def splitters(rows: DataFrame, column: str, targets: list[int], tolerance: int)
             ranges[i] = (*((fits[-1][0], over[0] if over else b) if fits else (a, over[0] if over else b)), fits[-1][1] if fits else known)
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs(doc_id, text)``.
+def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001, location: str | None = None) -> DataFrame:
+    """Store ``docs(doc_id, text, ...)`` in shards, one folder ``shard=N`` each, and return the rows as stored.
 
-    Shards hold nearly equal bytes (off by the tolerance and one row); slots count from 0.
+    Beside all columns of ``docs`` a row has ``slot``, its place in the shard, ``size`` and
+    ``text_crc32``. Shards hold nearly equal bytes (off by the tolerance and one row); slots
+    count from 0.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    rows = checkpointed(spread(docs.select(
-        F.col("doc_id").cast("long"), size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LEAST_ID)).alias("key"),
-    )).withColumn("position", F.monotonically_increasing_id()))
+    whole = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = checkpointed(spread(whole.withColumns({"size": size, "key": F.coalesce("doc_id", F.lit(LEAST_ID))}))
+                        .withColumn("position", F.monotonically_increasing_id()), compression="zstd")
+    location = location or new_location(docs.sparkSession, "shards")
+    placed = _placed(rows, shards, tolerance).select(*whole.columns, "slot", "shard")
+    placed.write.partitionBy("shard").parquet(location, compression="zstd")
+    stored = docs.sparkSession.read.schema(placed.schema).parquet(location)
+    return stored.withColumns({"size": size, "text_crc32": F.crc32(F.col("text").cast("binary"))})
+
+
+def _placed(rows: DataFrame, shards: int, tolerance: float) -> DataFrame:
+    """``rows(key, position, size, ...)`` with their ``shard`` and ``slot``."""
     total = rows.agg(F.sum("size")).first()[0]
     if not total:
-        return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     pieces = shards * max(1, -(-total // (shards * PIECE_BYTES)))
     slack = int(total / pieces * tolerance)
     targets = [total * i // pieces for i in range(1, pieces)]
@@ -100,12 +111,12 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001)
             piece += (k > cut_key) | ((k == cut_key) & (p >= cut_position))
         return pd.Series(piece)
 
-    placed = checkpointed(rows.withColumn("piece", piece_of("key", "position")))
+    placed = rows.withColumn("piece", piece_of("key", "position"))
     shard = F.floor(F.col("piece") * shards / pieces).cast("int")
     counts = placed.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).withColumn("shard", shard)
     # One row per piece, so this window is small.
     earlier = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     within = F.row_number().over(Window.partitionBy("piece").orderBy("key", "position")) - 1
-    return placed.withColumn("within", within).join(F.broadcast(offsets), "piece").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("within")).cast("long").alias("slot"))
+    return placed.withColumn("within", within).join(F.broadcast(offsets), "piece").withColumn(
+        "slot", (F.col("offset") + F.col("within")).cast("long"))

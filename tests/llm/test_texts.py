@@ -101,6 +101,14 @@ def test_shards_are_even_with_a_hot_id(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, tmp_path):
+    rows = [(i, f"text {i} " * (i % 9), f"s{i % 3}") for i in range(200)] + [(None, None, None)]
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), location=f"{tmp_path}/shards")
+    assert sorted(((r.doc_id, r.text, r.source) for r in got.collect()), key=str) == sorted(rows, key=str)
+    stored = [spark.read.parquet(f"{tmp_path}/shards/shard={s}").count() for s in range(8)]
+    assert min(stored) > 0 and sum(stored) == len(rows)
+
+
 def test_language_and_quality(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.train(docs.where("doc_id % 5 != 0"))
